@@ -156,3 +156,13 @@ def created_at_instant(text: Column) -> Column:
     day_ok = F.when(is_p, _map_lookup(days, p(1)) == F.dayofweek(local)).otherwise(F.lit(True))
     micros = epoch_micros(local, TimestampNTZType()) - offset_min.cast("long") * F.lit(60_000_000)
     return F.when(ok_clock & local.isNotNull() & day_ok, F.timestamp_micros(micros))
+
+
+def format_gmt(clock: dt.datetime | str) -> str:
+    """Document time text of a clock value, computed on the driver."""
+    micros = to_epoch_micros(clock)
+    millis = micros // 1000
+    stamp = dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=millis)
+    frac = millis % 1000
+    text = stamp.strftime("%Y-%m-%dT%H:%M:%S")
+    return text + (("." + f"{frac:03d}".rstrip("0")) if frac else "") + "Z[GMT]"

@@ -482,3 +482,55 @@ def multi_topic_order_documents(
     return current_documents(
         classified, clock or read_clock(), order=("timestamp", "topic", "partition", "offset")
     )
+
+
+# --- SQL for DuckDB stating the same results, over tables registered as views -----------
+
+DUPLICATE_DELIVERIES_SQL = """
+SELECT topic, "partition", "offset", count(*) AS copies
+FROM order_messages
+GROUP BY topic, "partition", "offset"
+HAVING count(*) > 1
+"""
+
+TOPIC_VOLUME_SQL = """
+WITH pos AS (
+  SELECT DISTINCT topic, "partition", "offset", octet_length(value) AS size FROM order_messages
+)
+SELECT topic,
+       count(*) AS messages,
+       count(*) FILTER (WHERE size IS NULL) AS tombstones,
+       coalesce(sum(size), 0)::BIGINT AS value_bytes,
+       max(size)::BIGINT AS max_value_bytes,
+       count(DISTINCT "partition") AS partitions,
+       count(*) FILTER (WHERE size > 1000000) AS over_fetch
+FROM pos GROUP BY topic
+"""
+
+OFFSET_GAPS_SQL = """
+WITH o AS (SELECT DISTINCT topic, "partition", "offset" FROM order_messages),
+l AS (
+  SELECT topic, "partition", "offset",
+         lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev
+  FROM o
+)
+SELECT topic, "partition", prev AS after_offset, "offset" AS next_offset,
+       "offset" - prev - 1 AS missing
+FROM l WHERE "offset" - prev > 1
+"""
+
+LATE_RECORDS_SQL = """
+WITH p AS (
+  SELECT DISTINCT "partition", "offset", "timestamp" FROM order_messages
+  WHERE topic = 'shop.orders' AND "timestampType" = 0
+),
+m AS (
+  SELECT *, max("timestamp") OVER (
+      PARTITION BY "partition" ORDER BY "offset"
+      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max
+  FROM p
+)
+SELECT "partition", "offset", "timestamp",
+       (epoch_us(prior_max) - epoch_us("timestamp")) // 1000 AS lateness_ms
+FROM m WHERE prior_max > "timestamp"
+"""

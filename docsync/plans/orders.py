@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docsync.functions.time import read_clock
@@ -25,7 +25,7 @@ from docsync.operators.documents import (
     bulk_batches,
     BODY_FIELDS,
 )
-from docsync.operators.validate import classify_messages, distinct_positions
+from docsync.operators.validate import REASONS, classify_messages, distinct_positions
 from docsync.session import fresh_dir, table_path
 from docsync.sources.messages import read_messages
 
@@ -263,3 +263,101 @@ def snapshot_changes(
         "old_body",
         F.coalesce(F.col("__new"), F.col("old_body")).alias("new_body"),
     )
+
+
+def outcome_counts_of(messages: DataFrame, topic_pattern: str | None = None) -> DataFrame:
+    """Messages per outcome ('null_value', 'malformed_json', 'missing_required',
+    'bad_integer', 'accepted'), once per log position; every outcome appears, with 0
+    when no message has it. One aggregation, unpivoted, so no join is needed."""
+    classified = classify_messages(messages, topic_pattern)
+    pos = distinct_positions(classified.select("topic", "partition", "offset", "reason"))
+    outcomes = [*REASONS, "accepted"]
+    counts = pos.agg(
+        *[
+            F.count_if(
+                F.col("reason").isNull() if o == "accepted" else (F.col("reason") == o)
+            ).alias(o)
+            for o in outcomes
+        ]
+    )
+    pairs = ", ".join(f"'{o}', `{o}`" for o in outcomes)
+    return counts.selectExpr(f"stack({len(outcomes)}, {pairs}) as (outcome, messages)")
+
+
+# --- resuming after a stop ---------------------------------------------------------------
+
+
+def resume_order_documents(
+    spark: SparkSession,
+    source: str,
+    checkpoint_log: str,
+    documents_out: str,
+    new_entries_out: str,
+    clock: dt.datetime | str | None = None,
+) -> dict[str, str]:
+    """Re-run the order job from the last committed offsets of the checkpoint log.
+
+    Messages at or beyond each partition's next offset are read (the planned but
+    uncommitted batch included); partitions no committed batch covers are read from the
+    start. The documents are written, then the batch is recorded as new 'offsets' and
+    'commits' entries per query, written beside the log (the log itself is input only).
+    """
+    from docsync.plans.progress import messages_to_resume, next_offsets_of, resume_offsets_of
+
+    log = spark.read.parquet(checkpoint_log)
+    nxt = next_offsets_of(log)
+    msgs = read_messages(spark, source).where(F.col("topic") == "shop.orders")
+    todo = messages_to_resume(msgs, nxt)
+    order_documents_of(todo, clock).write.mode("overwrite").parquet(documents_out)
+
+    read_to = todo.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("read_to"))
+    offsets = (
+        nxt.join(read_to, ["topic", "partition"], "full_outer")
+        .select("topic", "partition", F.coalesce("read_to", "next_offset").alias("next"))
+        .groupBy("topic")
+        .agg(F.map_from_entries(F.collect_list(F.struct(F.col("partition").cast("string"), "next"))).alias("p"))
+        .agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("topic", "p")))).alias("offsets"))
+    )
+    resume = resume_offsets_of(log).groupBy("query_name").agg(
+        F.coalesce(F.max("rerun_batch"), F.max("committed_batch") + 1).alias("batch_id")
+    )
+    # One value each, as scalar subqueries: the new offsets, the last entry id and time.
+    new_offsets = offsets.select("offsets").scalar()
+    base = log.select(F.max("entry_id")).scalar()
+    last_written = log.select(F.max("written_at")).scalar()
+    new = resume.select(
+        "query_name",
+        "batch_id",
+        F.greatest(last_written, F.current_timestamp()).alias("written_at"),
+        F.explode(F.array(
+            F.struct(F.lit("offsets").alias("log"), new_offsets.alias("offsets")),
+            F.struct(F.lit("commits").alias("log"), F.lit(None).cast("string").alias("offsets")),
+        )).alias("e"),
+    )
+    # A few rows (two per query), so one ordered numbering is cheap.
+    numbered = new.select(
+        (base + F.row_number().over(Window.orderBy("query_name", "e.log"))).alias("entry_id"),
+        "query_name",
+        F.col("e.log").alias("log"),
+        "batch_id",
+        "written_at",
+        F.col("e.offsets").alias("offsets"),
+    )
+    numbered.write.mode("overwrite").parquet(new_entries_out)
+    return {"documents": documents_out, "new_entries": new_entries_out}
+
+
+def resume_from_checkpoint(
+    spark: SparkSession, data_dir: str, clock: dt.datetime | str | None = None
+) -> DataFrame:
+    """Documents produced only from messages beyond each query's committed offsets."""
+    out = fresh_dir(spark, "resume_from_checkpoint")
+    paths = resume_order_documents(
+        spark,
+        table_path(data_dir, "order_messages"),
+        table_path(data_dir, "checkpoint_log"),
+        f"{out}/documents",
+        f"{out}/checkpoint_entries",
+        clock or read_clock(),
+    )
+    return spark.read.parquet(paths["documents"])

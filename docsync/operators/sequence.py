@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from docsync.session import shared_dir
+
 BLOCK = "__blk"
 
 
@@ -37,7 +39,16 @@ def sequence_within(
     keys, order = list(keys), list(order)
     spark = df.sparkSession
     n = blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *keys, *order).withColumn(BLOCK, F.spark_partition_id())
+    # Range bounds come from a sample of the input, and its order after a shuffle is
+    # not fixed, so every evaluation could draw other bounds. The block-tagged rows are
+    # therefore written once to the shared checkpoint folder; both branches below, and
+    # any retried task, read the same blocks.
+    shared_dir(spark)
+    ranged = (
+        df.repartitionByRange(n, *keys, *order)
+        .withColumn(BLOCK, F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
 
     local_w = Window.partitionBy(*keys, BLOCK).orderBy(*order)
     before_w = local_w.rowsBetween(Window.unboundedPreceding, -1)

@@ -22,13 +22,13 @@ def shared_dir(spark: SparkSession) -> str:
     On a cluster ``spark.checkpoint.dir`` names a folder every executor can reach. Only
     when the session has none (a local run) is a fresh local folder created and set.
     """
-    configured = spark.conf.get(CHECKPOINT_CONF, None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not configured:
         configured = tempfile.mkdtemp(prefix="docsync-")
         spark.conf.set(CHECKPOINT_CONF, configured)
-        spark.sparkContext.setCheckpointDir(configured)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 

@@ -18,15 +18,33 @@ from pyspark.sql.types import StringType, StructField, StructType
 ORDER_FIELDS = ("customer_id", "order_id", "created_at", "client")
 
 
+CORRUPT = "__corrupt"
+# Parser options: a record that is not one JSON object lands in the corrupt column, and
+# NaN or Infinity tokens are not JSON numbers.
+PARSE_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "false"}
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text holds one complete JSON object; null for null text."""
     return F.json_object_keys(text).isNotNull()
 
 
+def parse_fields(text: Column, names: Sequence[str]) -> Column:
+    """One parse of the text: a struct of the named keys as text plus a corrupt-record
+    field that is set when the text is not one JSON object (null text gives null)."""
+    schema = StructType([StructField(n, StringType()) for n in [*names, CORRUPT]])
+    return F.from_json(text, schema, PARSE_OPTIONS)
+
+
+def parsed_is_object(parsed: Column) -> Column:
+    """Whether a ``parse_fields`` result came from one JSON object."""
+    return parsed.isNotNull() & parsed[CORRUPT].isNull()
+
+
 def json_fields_struct(text: Column, names: Sequence[str]) -> Column:
     """A struct of the named top-level keys as text, null unless the text is an object."""
-    schema = StructType([StructField(n, StringType()) for n in names])
-    return F.when(is_json_object(text), F.from_json(text, schema))
+    parsed = parse_fields(text, names)
+    return F.when(parsed_is_object(parsed), parsed)
 
 
 def with_json_fields(
@@ -38,7 +56,7 @@ def with_json_fields(
     """Add one text column per key name, parsing each payload once."""
     aliases = list(aliases or names)
     tmp = "__json_fields"
-    parsed = df.withColumn(tmp, json_fields_struct(F.col(text), names))
+    parsed = df.withColumn(tmp, json_fields_struct(F.col(text), list(names)))
     return parsed.select(
         *[c for c in df.columns],
         *[F.col(tmp)[n].alias(a) for n, a in zip(names, aliases)],

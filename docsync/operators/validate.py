@@ -15,10 +15,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from docsync.functions.ids import strict_int, strict_int_or_fail
-from docsync.functions.json import ORDER_FIELDS, is_json_object
+from docsync.functions.json import ORDER_FIELDS, parse_fields, parsed_is_object
 from docsync.sources.messages import topic_matches, utf8_text
 
 REASONS = ("null_value", "malformed_json", "missing_required", "bad_integer")
@@ -27,13 +26,16 @@ POSITION = ("topic", "partition", "offset")
 
 def parse_order_payload(decoded: DataFrame, text: str = "value") -> DataFrame:
     """Add ``is_object`` and the four order fields as text, parsing each payload once."""
-    schema = StructType([StructField(n, StringType()) for n in ORDER_FIELDS])
-    with_flag = decoded.withColumn("is_object", is_json_object(F.col(text)))
-    parsed = with_flag.withColumn(
-        "__fields", F.when(F.col("is_object"), F.from_json(F.col(text), schema))
-    )
-    return parsed.select(
-        *with_flag.columns, *[F.col("__fields")[n].alias(n) for n in ORDER_FIELDS]
+    # The parse is a generator's output (one row in, one row out, like a lateral view),
+    # so the optimizer cannot copy the parse into filters pushed below it: each payload
+    # is parsed exactly once, however many columns and predicates use the fields.
+    one = F.array(F.struct(parse_fields(F.col(text), ORDER_FIELDS).alias("__parsed")))
+    parsed = decoded.select(*decoded.columns, F.inline(one))
+    flagged = parsed.withColumn("is_object", F.coalesce(parsed_is_object(F.col("__parsed")), F.lit(False)))
+    return flagged.select(
+        *decoded.columns,
+        "is_object",
+        *[F.when(F.col("is_object"), F.col("__parsed")[n]).alias(n) for n in ORDER_FIELDS],
     )
 
 

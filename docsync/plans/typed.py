@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docsync.functions.json import is_json_object, json_fields_struct
+from docsync.functions.json import json_fields_struct
 from docsync.functions.time import iso_gmt_text
 from docsync.functions.types import document_body, normalize_types
 from docsync.operators.upsert import latest_by_key

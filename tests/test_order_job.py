@@ -4,7 +4,6 @@ import collections
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from docsync.plans import messages, orders
 from tests import reference_model as ref

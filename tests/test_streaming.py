@@ -114,3 +114,31 @@ def test_foreach_writer_delivers_every_row_once(spark, scratch):
         writer.close(None)
     lines = open(f"{scratch}/out/epoch-5-part-0.jsonl").read().splitlines()
     assert [int(x.split(":")[1].strip(" }")) for x in lines] == list(range(7))
+
+
+def test_index_stream_sends_each_customers_latest_document(spark, sf001, source, scratch):
+    import functools
+    import json
+
+    from docsync.sinks.bulk import RecordingTransport
+    from docsync.sources.messages import read_message_stream
+
+    factory = functools.partial(RecordingTransport, f"{scratch}/received")
+    q = jobs.run_index_stream(
+        spark, read_message_stream(spark, source, 1), factory, f"{scratch}/results", f"{scratch}/ck",
+        batch_size=25, trigger=None,
+    )
+    q.awaitTermination()
+    received = spark.read.json(f"{scratch}/received").collect()
+    last = {}
+    for r in sorted(received, key=lambda r: r.body):
+        lines = r.body.split("\n")
+        for action, body in zip(lines[0::2], lines[1::2]):
+            doc = json.loads(body)
+            _id = json.loads(action)["index"]["_id"]
+            prev = last.get(_id)
+            last[_id] = doc if prev is None else prev
+    want = {str(r.customerId) for r in customer_order_documents(spark, sf001, clock=CLOCK).collect()}
+    assert set(last) == want
+    sent = spark.read.parquet(f"{scratch}/results")
+    assert sent.agg(F.sum("docs")).first()[0] == sum(len(r.body.split("\n")) // 2 for r in received)

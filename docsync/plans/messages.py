@@ -534,3 +534,32 @@ SELECT "partition", "offset", "timestamp",
        (epoch_us(prior_max) - epoch_us("timestamp")) // 1000 AS lateness_ms
 FROM m WHERE prior_max > "timestamp"
 """
+
+
+# --- further reports ------------------------------------------------------------------------
+
+
+def quarantine_by_reason_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected messages per UTC day of record time, topic and reason, once per position:
+    the producers' data quality over time."""
+    classified = classify_messages(_messages(spark, data_dir), ORDER_TOPICS)
+    pos = distinct_positions(
+        classified.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "timestamp", "reason")
+    )
+    return pos.groupBy(_utc_day(F.col("timestamp")).alias("day"), "topic", "reason").agg(
+        F.count(F.lit(1)).alias("messages")
+    )
+
+
+def document_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer: record time of the current document (arrival winner) and of the
+    newest accepted message, and how many whole seconds the document lags behind it."""
+    acc = accepted(classify_messages(_messages(spark, data_dir), ORDERS_TOPIC))
+    per = acc.groupBy("customerId").agg(
+        F.max_by("timestamp", F.struct("offset", "partition")).alias("document_timestamp"),
+        F.max("timestamp").alias("newest_timestamp"),
+    )
+    lag = F.unix_micros("newest_timestamp") - F.unix_micros("document_timestamp")
+    return per.select(
+        "customerId", "document_timestamp", "newest_timestamp", _micros_floor_div(lag, 1_000_000).alias("lag_s")
+    )

@@ -183,3 +183,27 @@ def test_created_at_instants(spark, case):
     want = {(r["partition"], r["offset"]): parse(r["created_at"]) for r in acc}
     got = {(r.partition, r.offset): r.created_instant for r in messages.created_at_instants(spark, data_dir).collect()}
     assert got == want
+
+
+def test_added_reports(spark, case):
+    data_dir, _ = case
+    msgs = ref.distinct_positions(
+        [ref.classify(m) for m in ref.load_messages(f"{data_dir}/order_messages.parquet")
+         if m["topic"].startswith("shop.orders")]
+    )
+    want = collections.Counter(
+        (r["timestamp"].date(), r["topic"], r["reason"]) for r in msgs if r["reason"] is not None
+    )
+    got = {(r.day, r.topic, r.reason): r.messages for r in messages.quarantine_by_reason_day(spark, data_dir).collect()}
+    assert got == dict(want)
+    acc = [r for r in ref.classified(f"{data_dir}/order_messages.parquet") if r["reason"] is None]
+    per = collections.defaultdict(list)
+    for r in acc:
+        per[r["customerId"]].append(r)
+    stale = {}
+    for k, rs in per.items():
+        w = max(rs, key=lambda r: (r["offset"], r["partition"]))["timestamp"]
+        n = max(r["timestamp"] for r in rs)
+        stale[k] = int((n - w).total_seconds() // 1)
+    got_s = {r.customerId: r.lag_s for r in messages.document_staleness(spark, data_dir).collect()}
+    assert got_s == stale

@@ -131,20 +131,25 @@ def bulk_line(action: Column, body: Column) -> Column:
     return F.concat(action, F.lit("\n"), body, F.lit("\n"))
 
 
-def bulk_batches(actions: DataFrame, batch_size: int = 1) -> DataFrame:
+def bulk_batches(actions: DataFrame, batch_size: int = 1, group: str = "partition") -> DataFrame:
     """Cut each log partition's documents, in offset order, into requests of at most
     ``batch_size``; the last may be shorter and an empty partition makes none.
 
     Positions within a partition come from the skew-safe sequencing operator, so a busy
     partition is numbered by many tasks; each request then gathers at most
-    ``batch_size`` lines.
+    ``batch_size`` lines. ``group`` names another grouping column to cut by instead
+    (e.g. a writer group of the routing value); it is reported as ``partition``.
     """
     if batch_size < 1:
         raise ValueError("batch_size must be at least 1")
     lines = actions.select(
-        "partition", "offset", bulk_line(F.col("action"), F.col("body")).alias("line")
+        F.col(group).alias("partition"),
+        "offset",
+        bulk_line(F.col("action"), F.col("body")).alias("line"),
+        *([F.col("partition").alias("__log_partition")] if group != "partition" else []),
     )
-    seq = sequence_within(lines, ["partition"], ["offset"], seq="__seq")
+    order = ["offset", "__log_partition"] if group != "partition" else ["offset"]
+    seq = sequence_within(lines, ["partition"], order, seq="__seq")
     numbered = seq.withColumn(
         "batch", F.call_function("div", F.col("__seq") - 1, F.lit(batch_size).cast("long"))
     )

@@ -142,3 +142,13 @@ def test_index_stream_sends_each_customers_latest_document(spark, sf001, source,
     assert set(last) == want
     sent = spark.read.parquet(f"{scratch}/results")
     assert sent.agg(F.sum("docs")).first()[0] == sum(len(r.body.split("\n")) // 2 for r in received)
+
+
+def test_compaction_keeps_the_current_documents(spark, source, scratch):
+    batch = spark.read.parquet(source)
+    halves = batch.randomSplit([0.5, 0.5], seed=7)
+    for i, part in enumerate(halves):
+        jobs.write_order_batch(part, i, f"{scratch}/d", f"{scratch}/q", CLOCK)
+    jobs.compact_documents(spark, f"{scratch}/d", f"{scratch}/c")
+    compacted = spark.read.parquet(f"{scratch}/c").select(*jobs.RECORD_COLUMNS)
+    assert rows(compacted) == rows(jobs.read_current_documents(spark, f"{scratch}/d"))

@@ -6,7 +6,7 @@ import datetime as dt
 import pytest
 
 from docsync.plans import messages, orders
-from tests import reference_model as ref
+from tests import rules_model as ref
 
 CLOCK = "2024-01-01T00:00:00Z"
 CLOCK_TEXT = "2024-01-01T00:00:00Z[GMT]"

@@ -90,10 +90,16 @@ def test_hourly_counts_equal_batch_counts(spark, sf001, source, scratch):
     from docsync.sources.messages import read_messages
 
     c = classify_messages(read_messages(spark, f"{sf001}/order_messages.parquet"))
-    pos = c.select(F.date_trunc("hour", "timestamp").alias("hour"), "partition", "offset",
+    pos = c.select(jobs.hour_start(F.col("timestamp")).alias("hour"), "partition", "offset",
                    F.col("reason").isNull().alias("accepted"), "customerId").dropDuplicates(["partition", "offset"])
     want = jobs.hourly_counts_of(pos)
     assert rows(got) == rows(want)
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        shifted = c.select(jobs.hour_start(F.col("timestamp")).alias("h")).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert shifted == got.count()
 
 
 def test_foreach_writer_delivers_every_row_once(spark, scratch):

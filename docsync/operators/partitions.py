@@ -13,6 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from docsync.session import ship_package
+
 RECORD_SCHEMA = (
     "client string, createdAt string, customerId int, orderId string, "
     "packetProcessingTime string, partition int, offset bigint"
@@ -23,6 +25,7 @@ ArrowFn = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 def map_partitions(df: DataFrame, fn: ArrowFn, schema: str) -> DataFrame:
     """Apply ``fn`` to each partition's record batches; rows keep their input order."""
+    ship_package(df.sparkSession)
     return df.mapInArrow(fn, schema)
 
 

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from docsync.functions.json import is_json_object, with_json_fields
+from docsync.functions.json import with_json_fields
 from docsync.functions.ids import strict_int
 from docsync.functions.time import created_at_instant, processing_time, read_clock
 from docsync.operators.documents import current_documents, order_records
@@ -242,13 +242,23 @@ def payload_key_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = _messages(spark, data_dir).select(
         "topic", "partition", "offset", utf8_text(F.col("value")).alias("value")
     )
-    objects = decoded.where(is_json_object(F.col("value")))
-    keyed = objects.select(
+    # Keys and values come from one generator row per payload, so the filter on
+    # object-ness below cannot re-parse the payload.
+    parsed = decoded.select(
         "topic",
         "partition",
         "offset",
-        F.array_distinct(F.json_object_keys("value")).alias("__keys"),
-        F.from_json("value", "map<string,string>").alias("__map"),
+        F.inline(
+            F.array(
+                F.struct(
+                    F.json_object_keys("value").alias("__all_keys"),
+                    F.from_json("value", "map<string,string>").alias("__map"),
+                )
+            )
+        ),
+    )
+    keyed = parsed.where(F.col("__all_keys").isNotNull()).select(
+        "topic", "partition", "offset", F.array_distinct("__all_keys").alias("__keys"), "__map"
     )
     flags = keyed.select(
         "topic",

@@ -93,8 +93,12 @@ def spread_scan(df: DataFrame) -> DataFrame:
     large archive already has many more splits than slots and is left as it is, with no
     extra shuffle.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access keep the scan as planned
+        return df
+    if splits < slots:
         return df.repartition(slots, "partition", "offset")
     return df
 

@@ -158,3 +158,22 @@ def test_compaction_keeps_the_current_documents(spark, source, scratch):
     jobs.compact_documents(spark, f"{scratch}/d", f"{scratch}/c")
     compacted = spark.read.parquet(f"{scratch}/c").select(*jobs.RECORD_COLUMNS)
     assert rows(compacted) == rows(jobs.read_current_documents(spark, f"{scratch}/d"))
+
+
+def test_stages_as_views_and_live_progress(spark, sf001, source, scratch):
+    from docsync.plans.progress import reports_of
+    from docsync.plans.stages import register_order_stages
+    from docsync.sources.messages import read_message_stream, read_messages
+
+    names = register_order_stages(spark, read_messages(spark, f"{sf001}/order_messages.parquet"), clock=CLOCK)
+    n = spark.sql(f"SELECT count(*) AS n FROM {names['order_records']}").first().n
+    assert n == order_records_report(spark, sf001, clock=CLOCK).count()
+
+    live = register_order_stages(spark, read_message_stream(spark, source, 1), prefix="live_")
+    assert spark.table(live["order_records"]).isStreaming
+    q = spark.table(live["order_records"]).writeStream.format("memory").queryName("live_records") \
+        .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start()
+    q.awaitTermination()
+    assert spark.table("live_records").count() == n
+    reports = reports_of(jobs.progress_table(spark, q)).collect()
+    assert sum(r.p.numInputRows for r in reports) == spark.read.parquet(source).count()

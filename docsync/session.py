@@ -51,16 +51,27 @@ def ship_package(spark: SparkSession) -> None:
     sc = spark.sparkContext
     if getattr(sc, "_docsync_shipped", None):
         return
+    import io
     import zipfile
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = fresh_dir(spark, "pyfiles").replace("file:", "", 1)
-    archive = os.path.join(target, "docsync.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py"):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    archive = f"{fresh_dir(spark, 'pyfiles')}/docsync.zip"
+    if "://" in archive and not archive.startswith("file:"):
+        jvm = sc._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(archive)
+        out = hpath.getFileSystem(sc._jsc.hadoopConfiguration()).create(hpath, True)
+        out.write(bytearray(buffer.getvalue()))
+        out.close()
+    else:
+        archive = archive.replace("file:", "", 1)
+        with open(archive, "wb") as fh:
+            fh.write(buffer.getvalue())
     sc.addPyFile(archive)
     sc._docsync_shipped = archive

@@ -2,9 +2,9 @@
 
 The test items are the index and every passage of every document is a query. Items are kept
 in blocks; a term's largest weight in a block bounds what the block can add, so a passage
-opens only blocks that can reach an item's threshold. Most passages lack rare terms of any
-item and stop at the first bound. What is retrieved counts once the passage holds enough of
-both the item's question and its answer.
+opens only blocks that can reach an item's threshold. All passages of a batch are bounded
+together, one array operation a step. What is retrieved counts once the passage holds enough
+of both the item's question and its answer.
 """
 
 from __future__ import annotations
@@ -21,7 +21,9 @@ from docsync.session import ship_package
 
 #: Bytes of items in one index. A larger benchmark is searched in parts of about this size.
 INDEX_BYTES = 32 << 20
-ITEM_BLOCK = 16
+ITEM_BLOCK = 4
+#: Bounds held at once in a search.
+HELD_BOUNDS = 8_000_000
 K1, B = 1.2, 0.75
 
 
@@ -84,53 +86,81 @@ class ItemIndex:
         block = term * max(1, self.blocks) + self.item // ITEM_BLOCK
         first = np.flatnonzero(np.append(True, block[1:] != block[:-1])[: len(block)])
         self.block, self.block_most = block[first] % max(1, self.blocks), np.maximum.reduceat(self.weight, first) if len(first) else self.weight
+        self.block_first = np.append(first, len(block))
         self.block_start = np.searchsorted(term[first], np.arange(len(self.terms) + 1))
-        self.most = np.maximum.reduceat(self.weight, self.start[:-1]) if len(self.weight) else self.weight
-        self.common = df > max(4, len(words) // 20)
-
-    def retrieve(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Items that a passage with these distinct terms retrieves, and its scores."""
-        at = _ranges(self.block_start[terms], self.block_start[terms + 1])
-        opened = np.bincount(self.block[at], self.block_most[at], self.blocks) >= self.block_least
-        if not opened.any():
-            return np.empty(0, int), np.empty(0)
-        at = _ranges(self.start[terms], self.start[terms + 1])
-        at = at[opened[self.item[at] // ITEM_BLOCK]]
-        score = np.bincount(self.item[at], self.weight[at], len(self.ids))
-        items = np.flatnonzero((score >= self.least) & (score > 0))
-        return items, score[items] / self.own[items]
-
-
-def _ranges(start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+
+    def reached(self, at: np.ndarray, terms: np.ndarray, passages: int) -> tuple[np.ndarray, np.ndarray]:
+        """Steps and items whose threshold the step and the next one may reach together.
+
+        ``at`` and ``terms`` are the distinct terms of each of ``passages`` steps, in order.
+        """
+        held, which = _ranges(self.block_start[terms], self.block_start[terms + 1])
+        at = at[which]
+        both = lambda sums: sums + np.append(sums[1:], np.zeros((1, sums.shape[1])), axis=0)
+        bound = np.bincount(at * self.blocks + self.block[held], self.block_most[held], passages * self.blocks).reshape(passages, -1)
+        opened = both(bound) >= self.block_least
+        opened[1:] |= opened[:-1].copy()
+        keep = opened[at, self.block[held]]
+        held, at = held[keep], at[keep]
+        posting, which = _ranges(self.block_first[held], self.block_first[held + 1])
+        places, sums = np.unique(at[which] * len(self.ids) + self.item[posting], return_inverse=True)
+        sums = np.bincount(sums, self.weight[posting], len(places))
+        # What a step lacks alone it may reach with the next one.
+        steps = np.unique(np.concatenate([places, places[places >= len(self.ids)] - len(self.ids)]))
+        total = _at(places, sums, steps) + _at(places, sums, steps + len(self.ids))
+        steps = steps[total >= self.least[steps % len(self.ids)]]
+        return steps // len(self.ids), steps % len(self.ids)
+
+    def score(self, terms: np.ndarray, item: int) -> float:
+        """BM25 score of distinct terms for an item, as a share of the item's own."""
+        posting, _ = _ranges(self.start[terms], self.start[terms + 1])
+        return float(self.weight[posting[self.item[posting] == item]].sum() / self.own[item])
+
+
+def _at(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Values of the wanted keys, 0 for those that are absent."""
+    if not len(keys):
+        return np.zeros(len(wanted))
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, values[at], 0)
+
+
+def _ranges(start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of some ranges, and which range each is from."""
     size = stop - start
-    return np.arange(size.sum()) + np.repeat(start - (size.cumsum() - size), size)
+    which = np.repeat(np.arange(len(size)), size)
+    return np.arange(len(which)) + (start - (size.cumsum() - size))[which], which
 
 
 def _search(batches: Iterator[pa.RecordBatch], index: ItemIndex) -> Iterator[pa.RecordBatch]:
     if not len(index.ids):
         return
-    step = max(64, index.longest)
-    least, cap = index.least.min(), index.most[index.common].sum()
+    length = max(64, index.longest)
     for batch in bounded(batches):
         words = split_words(batch.column("text"), True, True)
-        n, first, runs, out = len(words.hashes), words.first, Runs(words.hashes), {}
+        first, runs, out = words.first, Runs(words.hashes), {}
         term = np.minimum(np.searchsorted(index.terms, words.hashes), len(index.terms) - 1)
-        known = index.terms[term] == words.hashes
-        weight = np.where(known, index.most[term], 0)
-        rare, common = (np.append(0, np.cumsum(np.where(index.common[term] == c, weight, 0))) for c in (False, True))
-        # Passages of two steps that start each step, so every run of a step lies in one.
-        count = np.maximum(1, -(-np.diff(first) // step) - 1)
-        doc = np.repeat(np.arange(len(count)), count)
-        start = first[doc] + (np.arange(len(doc)) - np.repeat(count.cumsum() - count, count)) * step
-        stop = np.minimum(start + 2 * step, first[doc + 1])
-        bound = rare[stop] - rare[start] + np.minimum(cap, common[stop] - common[start])
-        for k in np.flatnonzero((bound >= least) & (stop > start)):
-            a, b = start[k], stop[k]
-            for item, score in zip(*index.retrieve(np.unique(term[a:b][known[a:b]]))):
-                held = [_held(runs, a, b, *side[item]) for side in (index.questions, index.answers)]
-                if min(held) >= index.overlap:
-                    key = doc[k], item
-                    out[key] = max(out.get(key, (0, 0, 0)), (min(1.0, score), *held))
+        known = np.flatnonzero(index.terms[term] == words.hashes)
+        # A passage is a step of ``length`` words and the next one of the same document, so
+        # every run of ``length`` words lies in a passage. Documents are kept a step apart.
+        steps = -(-np.diff(first) // length) + 1
+        doc = np.repeat(np.arange(len(steps)), np.diff(first))
+        step_first = steps.cumsum() - steps
+        step = step_first[doc] + (np.arange(len(doc)) - first[doc]) // length
+        pairs = np.unique(step[known] * len(index.terms) + term[known])
+        at, terms = pairs // len(index.terms), pairs % len(index.terms)
+        span = max(1, HELD_BOUNDS // index.blocks)
+        for low in range(0, int(steps.sum()), span):
+            part = slice(*np.searchsorted(at, [low, low + span + 1]))
+            for k, item in zip(*index.reached(at[part] - low, terms[part], span + 1 if low + span < steps.sum() else int(steps.sum()) - low)):
+                row = int(np.searchsorted(step_first, k + low, side="right")) - 1
+                a = first[row] + (k + low - step_first[row]) * length
+                b = min(a + 2 * length, first[row + 1])
+                score = index.score(np.unique(terms[slice(*np.searchsorted(at, [k + low, k + low + 2]))]), item)
+                if a < b and score * index.own[item] >= index.least[item]:
+                    held = [_held(runs, a, b, *side[item]) for side in (index.questions, index.answers)]
+                    if min(held) >= index.overlap:
+                        out[row, item] = max(out.get((row, item), (0, 0, 0)), (min(1.0, score), *held))
         if out:
             rows, items = (np.array(x) for x in zip(*out))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(pa.array(rows)), pa.array(index.ids[items]), *(pa.array(x, pa.float64()) for x in zip(*out.values()))], ["doc_id", "item_id", "score", "question_overlap", "answer_overlap"])

@@ -32,11 +32,13 @@ def curve_shards(df: DataFrame, dims: Sequence[str], id_col: str, shards: int =
         places.append(sum(over, F.lit(0)))
     # A cell can hold most rows, so its rows are numbered in parts that keep their size.
     parts = 64 + total // 1_000_000
-    at = df.withColumn("_cell", hilbert_index(places, bits)).withColumn("_part", F.pmod(F.xxhash64(id_col), F.lit(parts)))
+    cell = sum((F.shiftleft(p.cast("long"), i * bits) for i, p in enumerate(places)), F.lit(0).cast("long"))
+    at = df.withColumn("_cell", cell).withColumn("_part", F.pmod(F.xxhash64(id_col), F.lit(parts)))
     sizes = at.groupBy("_cell", "_part").agg(F.count(F.lit(1)).alias("_n"))
     before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
-    cells = sizes.groupBy("_cell").agg(F.sum("_n").alias("_all")).select(
-        "_cell", F.coalesce(F.sum("_all").over(before(Window.orderBy("_cell"))), F.lit(0)).alias("_start")
+    corners = [F.shiftright("_cell", i * bits).bitwiseAND(2**bits - 1) for i in range(len(places))]
+    cells = sizes.groupBy("_cell").agg(F.sum("_n").alias("_all")).withColumn("_curve", hilbert_index(corners, bits)).select(
+        "_cell", F.coalesce(F.sum("_all").over(before(Window.orderBy("_curve"))), F.lit(0)).alias("_start")
     )
     starts = sizes.join(cells, "_cell").select(
         "_cell", "_part",

@@ -101,7 +101,7 @@ def leaked_items(spark: SparkSession, sf_dir: str) -> DataFrame:
 def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents as token sequences in training order. The folder ``TOKENIZER_DIR`` holds
     the vocabulary."""
-    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return training_order(spark.read.parquet(table_path(sf_dir, "documents")), vocabulary)
 
 

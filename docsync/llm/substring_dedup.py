@@ -29,8 +29,8 @@ from docsync.session import ship_package
 #: Blocks or windows held in one map task before they are reduced and sent on.
 HELD_ROWS = 1_000_000
 
-_SENT = "a long, b long, doc_id long, spread boolean, found array<long>, check array<long>"
-_KEYS = "doc_id long, found array<long>, check array<long>"
+_SENT = "a long, b long, doc_id long, spread boolean, found binary, check binary"
+_KEYS = "doc_id long, found binary, check binary"
 
 
 def drop_repeated_passages(docs: DataFrame, window: int = 50, with_text: bool = True) -> DataFrame:
@@ -45,14 +45,15 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50, with_text: bool =
     ship_package(docs.sparkSession)
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     blocks = _earlier(docs.mapInArrow(lambda b: _send_blocks(b, window), _SENT), True)
-    check = blocks.where("size(check) > 0").groupBy("doc_id").agg(F.flatten(F.collect_list("check")).alias("check"))
+    check = blocks.where("check is not null").groupBy("doc_id").agg(F.collect_list("check").alias("check"))
     windows = docs.join(check, "doc_id").mapInArrow(lambda b: _send_windows(b, window), _SENT)
     found = (
         blocks.select("doc_id", "found").union(_earlier(windows, False).select("doc_id", "found"))
-        .where("size(found) > 0").groupBy("doc_id").agg(F.flatten(F.collect_list("found")).alias("found"))
+        .where("found is not null").groupBy("doc_id").agg(F.collect_list("found").alias("found"))
     )
     columns = "doc_id long, n_words long, n_removed long, kept_sha256 string" + ", kept_text string" * with_text
-    return docs.join(found, "doc_id", "left").mapInArrow(lambda b: _cut(b, window, with_text), columns)
+    found = docs.join(found, "doc_id", "left").withColumn("found", F.coalesce("found", F.array().cast("array<binary>")))
+    return found.mapInArrow(lambda b: _cut(b, window, with_text), columns)
 
 
 class Blocks:
@@ -88,11 +89,12 @@ def _key(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _lists(ids: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-    """Distinct ids and the keys of each."""
+    """Distinct ids and the packed keys of each."""
     order = np.argsort(ids, kind="stable")
     ids, keys = ids[order], keys[order]
     first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1])[: len(ids)])
-    return ids[first], pa.ListArray.from_arrays(pa.array(np.append(first, len(ids)), pa.int32()), pa.array(keys))
+    ends = np.append(first, len(ids)).astype(np.int32) * 8
+    return ids[first], pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(ends), pa.py_buffer(keys)])
 
 
 def _sent(a: np.ndarray, b: np.ndarray, ids: np.ndarray, blocks: bool) -> Iterator[pa.RecordBatch]:
@@ -114,9 +116,9 @@ def _sent(a: np.ndarray, b: np.ndarray, ids: np.ndarray, blocks: bool) -> Iterat
         check = _lists(ids[spread], _key(a[spread], b[spread]))
         keep = ~spread | (np.arange(len(a)) - start[run] < 2)
         a, b, ids, spread = a[keep], b[keep], ids[keep], spread[keep]
-    yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64)), pa.array(ids), pa.array(spread), pa.nulls(len(a), pa.list_(pa.int64())), pa.nulls(len(a), pa.list_(pa.int64()))], _SENT.replace(",", "").split()[::2])
+    yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64)), pa.array(ids), pa.array(spread), pa.nulls(len(a), pa.binary()), pa.nulls(len(a), pa.binary())], _SENT.replace(",", "").split()[::2])
     for at, (who, keys) in enumerate((found, check)):
-        lists = [keys, pa.nulls(len(who), pa.list_(pa.int64()))]
+        lists = [keys, pa.nulls(len(who), pa.binary())]
         yield pa.RecordBatch.from_arrays([pa.array(mix(who).view(np.int64)), pa.array(np.zeros(len(who), np.int64)), pa.array(who), pa.array(np.zeros(len(who), bool)), *lists[:: 1 - 2 * at]], _SENT.replace(",", "").split()[::2])
 
 
@@ -153,10 +155,11 @@ def _send_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
 
 
 def _listed(rows: np.ndarray, keys: np.ndarray, lists: pa.Array) -> np.ndarray:
-    """Which keys are in the list of their row."""
-    size = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-    row_mix = mix(np.arange(len(lists)) + 1)
-    listed = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64) ^ np.repeat(row_mix, size)
+    """Which keys are in the packed lists of their row."""
+    packed, row_mix = lists.flatten(), mix(np.arange(len(lists)) + 1)
+    row = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
+    size = pc.binary_length(packed).to_numpy(zero_copy_only=False) // 8
+    listed = np.frombuffer(b"".join(packed.to_pylist()), np.uint64) ^ np.repeat(row_mix[row], size)
     return np.isin(keys.view(np.uint64) ^ row_mix[rows], listed)
 
 
@@ -167,7 +170,7 @@ def _earlier(sent: DataFrame, blocks: bool) -> DataFrame:
 
 
 def _meet(batches: Iterator[pa.RecordBatch], blocks: bool) -> Iterator[pa.RecordBatch]:
-    empty = lambda n: pa.nulls(n, pa.list_(pa.int64()))
+    empty = lambda n: pa.nulls(n, pa.binary())
     for rows in whole_runs(batches, "a"):
         listed = rows.filter(pc.or_(rows["found"].is_valid(), rows["check"].is_valid())).select(["doc_id", "found", "check"])
         yield from listed.to_batches()
@@ -193,7 +196,7 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int, with_text: bool) -> Ite
     for batch in bounded(batches):
         words = split_words(batch.column("text"))
         gone = np.zeros(len(words.hashes) + 1, np.int64)
-        if batch.column("found").null_count < batch.num_rows:
+        if len(batch.column("found").flatten()):
             found = Blocks(words, window)
             cut = np.repeat(_listed(found.doc[found.first], _key(found.block_a, found.block_b), batch.column("found")), found.length)
             cut |= _listed(found.doc, _key(found.a, found.window_b), batch.column("found"))

@@ -8,11 +8,12 @@ dealt by range, so a shard is one run of slots of fixed stride.
 
 from __future__ import annotations
 
-import os
+from base64 import b64decode
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 from docsync.llm.words import bounded, mix
 from docsync.session import fresh_dir, ship_package
 
-#: Different words whose ids a task keeps at hand.
-KNOWN_WORDS = 300_000
+#: Where byte-pair vocabularies of this kind split a text before they merge bytes.
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SHARD_SEQUENCES = 4096
 
 _ROW = "slot long, shard long, shard_offset long, doc_id long, part int, n_tokens int, tokens binary"
@@ -44,55 +45,32 @@ def slot_of(index: np.ndarray, total: int, key: int, rounds: int = 4) -> np.ndar
     return x.astype(np.int64)
 
 
-class Encoder:
-    """Token ids of texts, encoded word by word with the ids of known words kept.
+def byte_pair_encoder(ranks: bytes) -> tiktoken.Encoding:
+    """Encoder of a rank file: one token in base64 and its id a line."""
+    pairs = (line.split() for line in ranks.splitlines() if line)
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks={b64decode(t): int(i) for t, i in pairs}, special_tokens={})
 
-    The vocabulary splits texts before each single space at the latest, so words can be
-    encoded apart. Texts with two spaces in a row are encoded whole.
-    """
-
-    def __init__(self, vocabulary: str, width: int):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.kind, self.known = Tokenizer.from_str(vocabulary), f"<u{width}", {}
-        self.tokenizer.encode_special_tokens = True
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.kind).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [None if "  " in (t or "") else (t or "").replace(" ", "\x00 ").split("\x00") if "\x00" not in (t or "") else None for t in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known = {}
-        known = self.known
-        new = list({w for words in split if words for w in words if w not in known})
-        known.update(zip(new, self._encode(new)))
-        return [self._encode([t])[0] if words is None else b"".join([known[w] for w in words]) for t, words in zip(texts, split)]
-
-
-def training_order(docs: DataFrame, tokenizer_file: str, end_token: str = "<|endoftext|>", length: int = 1024, key: int = 1) -> DataFrame:
+def training_order(docs: DataFrame, rank_file: str, length: int = 1024, key: int = 1) -> DataFrame:
     """One row for each sequence: ``slot``, ``shard``, ``shard_offset`` (bytes), ``doc_id``,
     ``part`` (its place in the document), ``n_tokens`` and ``tokens``.
 
     ``tokens`` holds ``length`` little-endian ids of two bytes (four for a vocabulary over
     65,536), filled up with the end token, which also ends each document; ``n_tokens`` counts
     them without the filling. Null and empty texts are one end token. Repeated rows are
-    separate documents. ``tokenizer_file`` is a ``tokenizers`` file with a byte-level
-    vocabulary. Sequences are numbered as the tokenised table, written once to the session's
+    separate documents. ``rank_file`` lists the vocabulary; the first free id is the end
+    token. Sequences are numbered as the tokenised table, written once to the session's
     shared folder, holds them; rows come in slot order within their shards.
     """
-    from tokenizers import Tokenizer
-
     spark = docs.sparkSession
     ship_package(spark)
-    with open(tokenizer_file, encoding="utf-8") as file:
-        vocabulary = file.read()
-    tokenizer = Tokenizer.from_str(vocabulary)
-    width, end = 2 if tokenizer.get_vocab_size() <= 1 << 16 else 4, tokenizer.token_to_id(end_token)
-    shared, table = spark.sparkContext.broadcast(vocabulary), fresh_dir(spark, "tokens") + "/table"
+    with open(rank_file, "rb") as file:
+        ranks = file.read()
+    end = byte_pair_encoder(ranks).n_vocab
+    width = 2 if end < 1 << 16 else 4
+    shared, table = spark.sparkContext.broadcast(ranks), fresh_dir(spark, "tokens") + "/table"
     docs.select("doc_id", "text").mapInArrow(
-        lambda b: _encoded(b, Encoder(shared.value, width), end, width, length), "lane int, first long, doc_id long, ids binary"
+        lambda b: _encoded(b, byte_pair_encoder(shared.value), end, width, length), "lane int, first long, doc_id long, ids binary"
     ).write.parquet(table)
     tokens = spark.read.parquet(table)
     count = F.ceil(F.octet_length("ids") / (width * length))
@@ -107,11 +85,11 @@ def training_order(docs: DataFrame, tokenizer_file: str, end_token: str = "<|end
     )
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], encoder: Encoder, end: int, width: int, length: int) -> Iterator[pa.RecordBatch]:
+def _encoded(batches: Iterator[pa.RecordBatch], encoder: tiktoken.Encoding, end: int, width: int, length: int) -> Iterator[pa.RecordBatch]:
     lane, first = TaskContext.get().partitionId(), 0
     last = np.array([end], f"<u{width}").tobytes()
     for batch in bounded(batches):
-        ids = [x + last for x in encoder.encode(batch.column("text").to_pylist())]
+        ids = [np.array(encoder.encode_ordinary(t or ""), f"<u{width}").tobytes() + last for t in batch.column("text").to_pylist()]
         counts = np.array([-(-len(x) // (width * length)) for x in ids])
         before = first + counts.cumsum() - counts
         first += int(counts.sum())

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docsync.session import shared_dir
+from docsync.session import shared_dir, ship_package
 
 
 def local_roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -22,35 +26,49 @@ def local_roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes, nodes[root]
 
 
+#: Links that one task contracts at a time.
+HELD_LINKS = 2_000_000
+
+
+def forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fewest links (``a``, ``b``) that join what the given ones join, each to a least id."""
+    held: list[pa.RecordBatch] = []
+    for batch in chain(batches, [None]):
+        held += [batch] if batch is not None else []
+        if held and (batch is None or sum(b.num_rows for b in held) > HELD_LINKS):
+            node, root = local_roots(*(np.concatenate([b.column(c).to_numpy() for b in held]) for c in ("a", "b")))
+            yield pa.RecordBatch.from_arrays([pa.array(node[node != root]), pa.array(root[node != root])], ["a", "b"])
+            held = []
+
+
 def components(links: DataFrame) -> DataFrame:
     """Components of ``links`` (``a``, ``b`` long) as rows (``id``, ``component``), where
     ``component`` is the least id in it. Ids without a link to another id are absent.
 
-    Each round points every node at the neighbour that comes first in a hashed order and
-    contracts the links, so long chains shrink by a constant share a round. Only narrow
-    rows move; nothing is gathered on the driver or in one task.
+    Each round contracts the links within every task, then points each node at the neighbour
+    that comes first: by id, and from the second round on in a hashed order, so long chains
+    shrink by a constant share. Only narrow rows move; nothing is gathered on the driver or in
+    one task.
     """
     shared_dir(links.sparkSession)
-    edges = links.select("a", "b").where("a <> b").distinct().checkpoint()
-    labels = edges.select(F.explode(F.array("a", "b")).alias("id")).distinct().withColumn("root", F.col("id"))
-    first = F.struct(F.xxhash64("to").alias("h"), F.col("to"))
+    ship_package(links.sparkSession)
+    contract = lambda df: df.where("a <> b").distinct().mapInArrow(forest, "a long, b long").checkpoint()
+    edges, steps = contract(links.select("a", "b")), []
     while not edges.isEmpty():
-        both = edges.select(F.explode(F.array(F.struct(F.col("a").alias("id"), F.col("b").alias("to")), F.struct(F.col("b").alias("id"), F.col("a").alias("to")))).alias("e")).select("e.*")
-        near = both.groupBy("id").agg(F.min(first).alias("n"))
-        own = F.struct(F.xxhash64("id").alias("h"), F.col("id").alias("to"))
-        step = near.select("id", F.least("n", own)["to"].alias("next")).checkpoint()
-        labels = (
-            labels.join(step.withColumnRenamed("id", "root"), "root", "left")
-            .select("id", F.coalesce("next", "root").alias("root"))
-            .checkpoint()
-        )
-        edges = (
-            edges.join(step.select(F.col("id").alias("a"), F.col("next").alias("x")), "a")
-            .join(step.select(F.col("id").alias("b"), F.col("next").alias("y")), "b")
-            .where("x <> y")
-            .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-            .distinct()
-            .checkpoint()
+        rank = F.struct((F.xxhash64("to") if steps else F.lit(0).cast("long")).alias("h"), F.col("to"))
+        ends = F.array(F.struct(F.col("a").alias("id"), F.col("b").alias("to")), F.struct(F.col("b").alias("id"), F.col("a").alias("to")), F.struct(F.col("a").alias("id"), F.col("a").alias("to")), F.struct(F.col("b").alias("id"), F.col("b").alias("to")))
+        step = edges.select(F.explode(ends).alias("e")).select("e.*").groupBy("id").agg(F.min(rank)["to"].alias("next")).checkpoint()
+        steps.append(step)
+        edges = contract(
+            edges.join(step.select(F.col("id").alias("a"), F.col("next").alias("x")).hint("merge"), "a")
+            .join(step.select(F.col("id").alias("b"), F.col("next").alias("y")).hint("merge"), "b")
+            .select(F.col("x").alias("a"), F.col("y").alias("b"))
         )
+    if not steps:
+        return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
+    labels = steps[0].withColumnRenamed("next", "root")
+    for step in steps[1:]:
+        labels = labels.join(step.withColumnRenamed("id", "root").hint("merge"), "root", "left").select("id", F.coalesce("next", "root").alias("root"))
+    labels = labels.checkpoint() if len(steps) > 1 else labels
     least = labels.groupBy("root").agg(F.min("id").alias("component"))
-    return labels.join(least, "root").select("id", "component")
+    return labels.join(least.hint("merge"), "root").select("id", "component")

@@ -26,6 +26,8 @@ from docsync.session import shared_dir, ship_package
 BLOCK_DOCS, BLOCK_SHINGLES = 1000, 1_000_000
 #: Part signatures held in one map task before they are reduced and sent on.
 HELD_PARTS = 3_000_000
+#: Documents sampled for common shingles, and most shingles that count as common.
+SAMPLED, COMMON = 8000, 200_000
 
 
 def similar_groups(docs: DataFrame, shingle: int = 5, similarity: tuple[int, int] = (80, 100)) -> DataFrame:
@@ -47,8 +49,9 @@ def similar_groups(docs: DataFrame, shingle: int = 5, similarity: tuple[int, int
         sets.where("n_shingles > 0").groupBy("f1", "f2")
         .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.max("n_shingles").alias("size"))
     )
+    common = spark.sparkContext.broadcast(_common_shingles(docs, sets, shingle))
     parts = (
-        docs.mapInArrow(lambda b: _parts(b, shingle, similarity), "part long, doc_id long, root long")
+        docs.mapInArrow(lambda b: _parts(b, shingle, similarity, common.value), "part long, doc_id long, root long")
         .repartition("part").sortWithinPartitions("part")
     )
     near = components(parts.mapInArrow(_meetings, "a long, b long"))
@@ -100,31 +103,63 @@ def _size_classes(p: int, q: int, over: int) -> list[int]:
     return first
 
 
-def part_signatures(s: np.ndarray, similarity: tuple[int, int]) -> np.ndarray:
-    """Signatures such that any two linked sets share one.
+def part_signatures(s: np.ndarray, similarity: tuple[int, int], common: np.ndarray) -> np.ndarray:
+    """Signatures such that any two linked sets share one. ``common`` marks shingles that many
+    documents hold; which ones are marked doesn't matter for this, if it is the same in all.
 
-    Linked sets of a size class differ in at most ``most`` shingles. With more filled parts
-    than that, one filled part is the same in both. A set whose shingles leave too many
-    parts empty also sends its lowest shingles, of which two such linked sets share one.
+    Linked sets of a size class differ in at most ``most`` shingles, and so do their uncommon
+    ones. With more filled parts than that, one filled part is the same in both. A set with too
+    few uncommon shingles for it also sends parts of all its shingles. Where these too leave
+    many parts empty, it sends its lowest shingles, of which two such linked sets share one.
     """
     p, q = similarity
-    n, out, sparse = len(s), [], False
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(mix(s), out=sums[1:])
+    n, out, few, sparse = len(s), [], False, False
     first = _size_classes(p, q, 1 << int(2 * n * q // p).bit_length())
     own = int(np.searchsorted(first, n, side="right")) - 1
-    for c in (own, own + 1) if n * q // p >= first[own + 1] else (own,):
-        most = (q - p) * 2 * (first[c + 1] - 1) // (q + p)
-        parts = most + 1 + (most + 7) // 8
-        cuts = np.concatenate([[0], np.searchsorted(s, _bounds(parts)), [n]])
-        filled = np.flatnonzero(cuts[1:] > cuts[:-1])
-        out.append(mix(sums[cuts[filled + 1]] - sums[cuts[filled]]))
-        sparse |= len(filled) <= min(most, (q - p) * n // p)
+    classes = [(q - p) * 2 * (first[c + 1] - 1) // (q + p) for c in ((own, own + 1) if n * q // p >= first[own + 1] else (own,))]
+    rare = s[~common]
+    for most in classes:
+        out.append(_filled(rare, most + 1 + (most + 1) // 2))
+        few |= len(out[-1]) <= min(most, (q - p) * n // p)
+    for most in classes if few else ():
+        out.append(_filled(s, most + 1 + (most + 7) // 8) ^ np.uint64(0x6A09E667F3BCC909))
+        sparse |= len(out[-1]) <= min(most, (q - p) * n // p)
     if sparse:
         out.append(mix(s[: n - -(-p * n // q) + 1] ^ np.uint64(0x2545F4914F6CDD1D)))
     return np.concatenate(out)
 
 
+def _filled(s: np.ndarray, parts: int) -> np.ndarray:
+    """A signature for each part of the hash space that holds shingles of the set."""
+    cuts = np.concatenate([[0], np.searchsorted(s, _bounds(parts)), [len(s)]])
+    filled = np.flatnonzero(cuts[1:] > cuts[:-1])
+    sums = np.zeros(len(s) + 1, np.uint64)
+    np.cumsum(mix(s), out=sums[1:])
+    return mix(sums[cuts[filled + 1]] - sums[cuts[filled]])
+
+
+def _common_shingles(docs: DataFrame, sets: DataFrame, shingle: int) -> np.ndarray:
+    """Shingles that many documents hold, by a sample of bounded size. They only steer which
+    documents are compared in vain."""
+    share = int(SAMPLED * 1_000_000 / max(SAMPLED, sets.count()))
+
+    def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches):
+            found = np.unique(np.concatenate(list(shingle_sets(split_words(batch.column("text"), True), shingle))), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in found], ["shingle", "n"])
+
+    sample = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(8)), F.lit(1_000_000)) < share).mapInArrow(seen, "shingle long, n long")
+    top = sample.groupBy("shingle").agg(F.sum("n").alias("n")).where("n >= 3").orderBy(F.desc("n"), "shingle").limit(COMMON).select("shingle").toPandas()
+    return np.sort(top["shingle"].to_numpy(np.int64).view(np.uint64))
+
+
+def _among(s: np.ndarray, listed: np.ndarray) -> np.ndarray:
+    """Which values are in a sorted list."""
+    if not len(listed):
+        return np.zeros(len(s), bool)
+    return listed[np.minimum(np.searchsorted(listed, s), len(listed) - 1)] == s
+
+
 def _reduced(parts: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
     """One row for each part, and one for each document that shares a part with another."""
     order = np.argsort(parts, kind="stable")
@@ -137,12 +172,12 @@ def _reduced(parts: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in columns], ["part", "doc_id", "root"])
 
 
-def _parts(batches: Iterator[pa.RecordBatch], shingle: int, similarity: tuple[int, int]) -> Iterator[pa.RecordBatch]:
+def _parts(batches: Iterator[pa.RecordBatch], shingle: int, similarity: tuple[int, int], common: np.ndarray) -> Iterator[pa.RecordBatch]:
     parts, ids, held = [], [], 0
     for batch in bounded(batches):
         for i, s in zip(batch.column("doc_id").to_numpy(), shingle_sets(split_words(batch.column("text"), True), shingle)):
             if len(s):
-                parts.append(part_signatures(s, similarity))
+                parts.append(part_signatures(s, similarity, _among(s, common)))
                 ids.append(np.full(len(parts[-1]), i, np.int64))
                 held += len(parts[-1])
         if held > HELD_PARTS:
@@ -182,6 +217,7 @@ def _roots(a: list[np.ndarray], b: list[np.ndarray]) -> pa.RecordBatch:
 def _links(docs: DataFrame, members: DataFrame, shingle: int, similarity: tuple[int, int]) -> DataFrame:
     """Links that connect all linked documents of each candidate set.
 
+    Linked sets have near sizes, so a candidate set is first cut by size class.
     A set over the block limits is cut into blocks that all hold its first document. What
     that document doesn't reach is then compared with every block of the set. Documents that
     are connected already are not compared, nor are two blocks that hold only such.
@@ -191,6 +227,10 @@ def _links(docs: DataFrame, members: DataFrame, shingle: int, similarity: tuple[
         .mapInArrow(lambda b: _compare(b, shingle, similarity), "a long, b long")
     )
     blocks = lambda n, size: F.ceil(F.greatest(n / BLOCK_DOCS, size / BLOCK_SHINGLES)).cast("int")
+    first = F.array(*map(F.lit, _size_classes(*similarity, 1 << 32)))
+    own = F.size(F.filter(first, lambda x: x <= F.col("size")))
+    partner = F.size(F.filter(first, lambda x: x <= F.floor(F.col("size") * similarity[1] / similarity[0])))
+    members = members.withColumn("class", F.explode(F.sequence(own, F.greatest(own, partner)))).withColumn("component", F.xxhash64("component", "class"))
     total = members.groupBy("component").agg(F.count("*").alias("n"), F.sum("size").alias("shingles"), F.min("doc_id").alias("first_id"))
     rows = members.join(total.where("n > 1").withColumn("blocks", blocks(F.col("n"), F.col("shingles"))), "component")
     rows = rows.withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")).checkpoint()
@@ -199,9 +239,10 @@ def _links(docs: DataFrame, members: DataFrame, shingle: int, similarity: tuple[
     large = rows.where("blocks > 1")
     if large.isEmpty():
         return links
-    label = components(links).withColumnRenamed("component", "label")
-    large = large.join(label, large.doc_id == label.id, "left").withColumn("label", F.coalesce("label", "doc_id"))
-    rest = large.where("label <> first_id").groupBy("component").agg(blocks(F.count("*"), F.sum("size")).alias("rest"))
+    label = components(links)
+    for name, of in (("label", "doc_id"), ("first_label", "first_id")):
+        large = large.join(label.select(F.col("id").alias(of), F.col("component").alias(name)), of, "left").withColumn(name, F.coalesce(name, of))
+    rest = large.where("label <> first_label").groupBy("component").agg(blocks(F.count("*"), F.sum("size")).alias("rest"))
     large = large.join(rest, "component").withColumn("from", F.pmod(F.xxhash64("doc_id"), "rest").cast("int"))
     pair = lambda kind, i, j: F.struct(F.lit(kind).alias("kind"), i.cast("int").alias("i"), j.cast("int").alias("j"))
     upto = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
@@ -211,7 +252,7 @@ def _links(docs: DataFrame, members: DataFrame, shingle: int, similarity: tuple[
         F.transform(upto("blocks"), lambda j: pair("all", own, j)),
     )
     inside = F.transform(upto("rest"), lambda i: pair("all", i, F.col("own")))
-    dealt = large.withColumn("at", F.explode(F.when(F.col("label") == F.col("first_id"), inside).otherwise(outside)))
+    dealt = large.withColumn("at", F.explode(F.when(F.col("label") == F.col("first_label"), inside).otherwise(outside)))
     return links.union(compare(dealt.select("doc_id", F.xxhash64("component", "at").alias("block"), "label")))
 
 
@@ -245,10 +286,11 @@ def linked(sets: list[np.ndarray], label: np.ndarray, similarity: tuple[int, int
         held = matrix[tokens[i]].sum(axis=0)
         fits = (held * q >= p * size[i])[group[:i]] & (np.minimum(size[:i], size[i]) * q >= p * np.maximum(size[:i], size[i])) & (size[i] > 0)
         seen[tokens[i]] = True
-        for j in np.flatnonzero(fits & (label[:i] != label[i])):
-            if label[j] != label[i]:
-                both = np.count_nonzero(seen[tokens[j]])
-                if both * q >= p * (size[i] + size[j] - both):
+        others = np.flatnonzero(fits & (label[:i] != label[i]))
+        if len(others):
+            both = np.add.reduceat(seen[np.concatenate([tokens[j] for j in others])], np.cumsum(size[others]) - size[others], dtype=int)
+            for j in others[both * q >= p * (size[i] + size[others] - both)]:
+                if label[j] != label[i]:
                     label[label == label[j]] = label[i]
                     a.append(i)
                     b.append(j)

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # An optional sign and ASCII digits, nothing else (no spaces, newline, dot, exponent).
 INT_TEXT = r"\A[+-]?[0-9]+\z"
 
+#: Start of the error that strict mode raises.
+BAD_ID = "customer_id is not a 32-bit integer"
+
 
 def strict_int(text: Column) -> Column:
     """The text as a 32-bit integer, or null when it is not an exact decimal in range.
@@ -26,5 +29,5 @@ def strict_int_or_fail(text: Column, guard: Column) -> Column:
     """
     parsed = strict_int(text)
     return F.when(parsed.isNotNull() | ~guard, parsed).otherwise(
-        F.raise_error(F.concat(F.lit("customer_id is not a 32-bit integer: "), text))
+        F.raise_error(F.concat(F.lit(f"{BAD_ID}: "), text))
     )

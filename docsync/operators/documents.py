@@ -96,9 +96,11 @@ def index_actions(
     index: str = DEFAULT_INDEX,
     with_type: bool = False,
     type_name: str = DEFAULT_TYPE,
+    version: str | None = None,
 ) -> DataFrame:
     """Address each document: index, optional mapping type, id and routing, body and
-    the bulk action line. Extra columns of ``docs`` (positions) are carried along."""
+    the bulk action line. With ``version``, a column of whole numbers, the index keeps a
+    document that it holds in a higher version. Extra columns of ``docs`` (positions) are carried along."""
     if "customerId" not in docs.columns:
         raise ValueError("documents need a customerId column to be addressed")
     doc_id = document_id(F.col("customerId"))
@@ -106,6 +108,8 @@ def index_actions(
     if with_type:
         addr.append(F.lit(type_name).alias("_type"))
     addr += [F.col("id").alias("_id"), F.col("routing").alias("routing")]
+    if version:
+        addr += [F.col(version).alias("version"), F.lit("external_gte").alias("version_type")]
     extra = [c for c in docs.columns if c not in RECORD_COLUMNS]
     with_id = docs.select(
         F.lit(index).alias("index"),

@@ -74,7 +74,9 @@ def sequence_within(
         *[F.max(f"__bmax_{c}").over(earlier).alias(f"__cmax_{c}") for c in prior_max],
     )
 
-    joined = local.join(carry, on=[*keys, BLOCK], how="inner")
+    carry = carry.withColumnsRenamed({k: f"__key_{k}" for k in [*keys, BLOCK]})
+    same = [F.col(k).eqNullSafe(F.col(f"__key_{k}")) for k in [*keys, BLOCK]]
+    joined = local.join(carry, same, "inner")
     out = joined.withColumn(seq, (F.col("__before") + F.col("__lpos")).cast("long"))
     for c in previous:
         out = out.withColumn(

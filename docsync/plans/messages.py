@@ -268,7 +268,9 @@ def payload_key_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
             F.transform(
                 "__keys",
                 lambda k: F.struct(
-                    k.alias("key_name"), F.element_at(F.col("__map"), k).isNull().alias("is_null")
+                    k.alias("key_name"),
+                    # A repeated key stands in the map once for each time; the last counts.
+                    F.element_at(F.filter(F.map_entries("__map"), lambda e: e["key"] == k), -1)["value"].isNull().alias("is_null"),
                 ),
             )
         ).alias("__k"),

@@ -13,6 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from docsync.functions.ids import BAD_ID
 from docsync.functions.time import read_clock
 from docsync.operators.documents import (
     DEFAULT_INDEX,
@@ -128,6 +129,8 @@ def order_fail_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     try:
         current_documents(classified, read_clock()).write.mode("overwrite").parquet(out)
     except Exception as exc:  # the job's stop, surfaced as a report row
+        if BAD_ID not in str(exc):
+            raise
         lenient = classify_messages(_messages(spark, data_dir), ORDERS_TOPIC)
         first = lenient.where(F.col("reason") == "bad_integer").agg(
             F.min_by(F.struct("partition", "offset", "customer_id"), F.struct("offset", "partition")).alias("f")

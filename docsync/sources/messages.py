@@ -83,29 +83,14 @@ def offset_bounds(start: int | None = None, end: int | None = None) -> Column:
     return cond
 
 
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has task slots.
-
-    Parquet splits by row group, so a small archive written as one row group is read by
-    one task, and every payload would then be parsed by that task alone. Only then are
-    the rows spread over the task slots by a hash of their log position (a round-robin
-    spread would first sort whole rows, payloads included, to stay deterministic). A
-    large archive already has many more splits than slots and is left as it is, with no
-    extra shuffle.
+def read_messages(spark: SparkSession, path: str, spread: int | None = None) -> DataFrame:
+    """Read an archived message log (Parquet) with the declared message schema.
+
+    ``spread`` deals the rows to that many partitions by log position. It costs a shuffle
+    of whole payloads, and pays off only for an archive of a few large row groups.
     """
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access keep the scan as planned
-        return df
-    if splits < slots:
-        return df.repartition(slots, "partition", "offset")
-    return df
-
-
-def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """Read an archived message log (Parquet) with the declared message schema."""
-    return spread_scan(spark.read.schema(MESSAGE_SCHEMA).parquet(path))
+    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    return messages.repartition(spread, "partition", "offset") if spread else messages
 
 
 def topic_offset_scan(

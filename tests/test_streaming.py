@@ -137,15 +137,15 @@ def test_index_stream_sends_each_customers_latest_document(spark, sf001, source,
     q.awaitTermination()
     received = spark.read.json(f"{scratch}/received").collect()
     last = {}
-    for r in sorted(received, key=lambda r: r.body):
+    for r in received:
         lines = r.body.split("\n")
         for action, body in zip(lines[0::2], lines[1::2]):
             doc = json.loads(body)
-            _id = json.loads(action)["index"]["_id"]
-            prev = last.get(_id)
-            last[_id] = doc if prev is None else prev
-    want = {str(r.customerId) for r in customer_order_documents(spark, sf001, clock=CLOCK).collect()}
-    assert set(last) == want
+            head = json.loads(action)["index"]
+            if head["version"] >= last.get(head["_id"], (0,))[0]:
+                last[head["_id"]] = head["version"], doc["orderId"]
+    want = {str(r.customerId): r.orderId for r in customer_order_documents(spark, sf001, clock=CLOCK).collect()}
+    assert {i: order for i, (_, order) in last.items()} == want
     sent = spark.read.parquet(f"{scratch}/results")
     assert sent.agg(F.sum("docs")).first()[0] == sum(len(r.body.split("\n")) // 2 for r in received)
 

@@ -41,10 +41,13 @@ def parsed_is_object(parsed: Column) -> Column:
     return parsed.isNotNull() & parsed[CORRUPT].isNull()
 
 
-def json_fields_struct(text: Column, names: Sequence[str]) -> Column:
-    """A struct of the named top-level keys as text, null unless the text is an object."""
-    parsed = parse_fields(text, names)
-    return F.when(parsed_is_object(parsed), parsed)
+def with_parsed(df: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Add the costly column ``parsed`` as ``name``, evaluated once per row.
+
+    It is a generator's output (one row in, one row out, like a lateral view), so the
+    optimizer cannot copy it into the filters and columns that use it.
+    """
+    return df.select(*df.columns, F.inline(F.array(F.struct(parsed.alias(name)))))
 
 
 def with_json_fields(
@@ -56,8 +59,9 @@ def with_json_fields(
     """Add one text column per key name, parsing each payload once."""
     aliases = list(aliases or names)
     tmp = "__json_fields"
-    parsed = df.withColumn(tmp, json_fields_struct(F.col(text), list(names)))
+    parsed = with_parsed(df, tmp, parse_fields(F.col(text), list(names)))
+    is_object = parsed_is_object(F.col(tmp))
     return parsed.select(
-        *[c for c in df.columns],
-        *[F.col(tmp)[n].alias(a) for n, a in zip(names, aliases)],
+        *df.columns,
+        *[F.when(is_object, F.col(tmp)[n]).alias(a) for n, a in zip(names, aliases)],
     )

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docsync.functions.ids import strict_int, strict_int_or_fail
-from docsync.functions.json import ORDER_FIELDS, parse_fields, parsed_is_object
+from docsync.functions.json import ORDER_FIELDS, parse_fields, parsed_is_object, with_parsed
 from docsync.sources.messages import topic_matches, utf8_text
 
 REASONS = ("null_value", "malformed_json", "missing_required", "bad_integer")
@@ -26,11 +26,7 @@ POSITION = ("topic", "partition", "offset")
 
 def parse_order_payload(decoded: DataFrame, text: str = "value") -> DataFrame:
     """Add ``is_object`` and the four order fields as text, parsing each payload once."""
-    # The parse is a generator's output (one row in, one row out, like a lateral view),
-    # so the optimizer cannot copy the parse into filters pushed below it: each payload
-    # is parsed exactly once, however many columns and predicates use the fields.
-    one = F.array(F.struct(parse_fields(F.col(text), ORDER_FIELDS).alias("__parsed")))
-    parsed = decoded.select(*decoded.columns, F.inline(one))
+    parsed = with_parsed(decoded, "__parsed", parse_fields(F.col(text), ORDER_FIELDS))
     flagged = parsed.withColumn("is_object", F.coalesce(parsed_is_object(F.col("__parsed")), F.lit(False)))
     return flagged.select(
         *decoded.columns,

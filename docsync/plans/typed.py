@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docsync.functions.json import json_fields_struct
+from docsync.functions.json import with_json_fields
 from docsync.functions.time import iso_gmt_text
 from docsync.functions.types import document_body, normalize_types
 from docsync.operators.upsert import latest_by_key
@@ -84,9 +84,8 @@ def event_props_fields(
     spark: SparkSession, data_dir: str, keys: Sequence[str] = ("k",)
 ) -> DataFrame:
     """Named top-level keys of each event's JSON props, as text, beside the event id."""
-    events = _table(spark, data_dir, "events")
-    fields = events.select("event_id", json_fields_struct(F.col("props"), list(keys)).alias("f"))
-    return fields.select("event_id", *[F.col("f")[k].alias(f"value_{k}") for k in keys])
+    events = _table(spark, data_dir, "events").select("event_id", "props")
+    return with_json_fields(events, "props", keys, [f"value_{k}" for k in keys]).drop("props")
 
 
 def snapshot_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,11 +97,12 @@ def snapshot_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.array_contains(keys, "customer_id"), F.lit("legacy"))
         .otherwise(F.lit("unreadable"))
     )
-    fields = json_fields_struct(F.col("body"), ["customerId", "customer_id"])
-    with_layout = snap.select("doc_id", layout.alias("layout"), fields.alias("f"))
+    with_layout = with_json_fields(
+        snap.select("doc_id", "body", layout.alias("layout")), "body", ["customerId", "customer_id"], ["current_id", "legacy_id"]
+    )
     cid = (
-        F.when(F.col("layout") == "current", F.col("f.customerId"))
-        .when(F.col("layout") == "legacy", F.col("f.customer_id"))
+        F.when(F.col("layout") == "current", F.col("current_id"))
+        .when(F.col("layout") == "legacy", F.col("legacy_id"))
     )
     return with_layout.select(
         "doc_id",

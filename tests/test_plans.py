@@ -1,5 +1,8 @@
 """Physical plans of the order job: pushdown, pruning, no Python, one keyed shuffle."""
 
+import pytest
+
+from docsync.plans import bulk, messages, progress, typed
 from docsync.plans.orders import order_documents_of
 from docsync.sources.messages import MESSAGE_SCHEMA
 
@@ -20,3 +23,19 @@ def test_document_plan(spark, sf001):
     assert plan.count("from_json") == 1
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert len(shuffles) == 1 and "customerId" in shuffles[0]
+
+
+@pytest.mark.parametrize("report, texts", [
+    (messages.order_payload_fields, 1),
+    (messages.required_order_fields, 1),
+    (messages.strict_customer_ids, 1),
+    (typed.event_props_fields, 1),
+    (typed.snapshot_layout_check, 1),
+    (bulk.bulk_item_results, 1),
+    (bulk.bulk_request_outcomes, 1),
+    (bulk.bulk_latency_by_partition, 1),
+    (progress.progress_partition_ranges, 3),
+], ids=lambda x: getattr(x, "__name__", None))
+def test_each_text_is_parsed_once(spark, sf0001, report, texts):
+    plan = report(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == texts

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docsync.session import shared_dir, ship_package
+from docsync.session import fresh_dir, ship_package
 
 
 def local_roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -41,6 +41,18 @@ def forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held = []
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """``df`` as a table in the session's shared folder.
+
+    A checkpoint keeps the size that was estimated for its plan, and a join's estimate is the
+    product of its sides. Over a dozen rounds such numbers grow to millions of digits and fill
+    the driver; a table has the size of its files.
+    """
+    path = fresh_dir(df.sparkSession, "links") + "/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def components(links: DataFrame) -> DataFrame:
     """Components of ``links`` (``a``, ``b`` long) as rows (``id``, ``component``), where
     ``component`` is the least id in it. Ids without a link to another id are absent.
@@ -50,14 +62,13 @@ def components(links: DataFrame) -> DataFrame:
     shrink by a constant share. Only narrow rows move; nothing is gathered on the driver or in
     one task.
     """
-    shared_dir(links.sparkSession)
     ship_package(links.sparkSession)
-    contract = lambda df: df.where("a <> b").distinct().mapInArrow(forest, "a long, b long").checkpoint()
+    contract = lambda df: _written(df.where("a <> b").distinct().mapInArrow(forest, "a long, b long"))
     edges, steps = contract(links.select("a", "b")), []
     while not edges.isEmpty():
         rank = F.struct((F.xxhash64("to") if steps else F.lit(0).cast("long")).alias("h"), F.col("to"))
         ends = F.array(F.struct(F.col("a").alias("id"), F.col("b").alias("to")), F.struct(F.col("b").alias("id"), F.col("a").alias("to")), F.struct(F.col("a").alias("id"), F.col("a").alias("to")), F.struct(F.col("b").alias("id"), F.col("b").alias("to")))
-        step = edges.select(F.explode(ends).alias("e")).select("e.*").groupBy("id").agg(F.min(rank)["to"].alias("next")).checkpoint()
+        step = _written(edges.select(F.explode(ends).alias("e")).select("e.*").groupBy("id").agg(F.min(rank)["to"].alias("next")))
         steps.append(step)
         edges = contract(
             edges.join(step.select(F.col("id").alias("a"), F.col("next").alias("x")).hint("merge"), "a")
@@ -69,6 +80,6 @@ def components(links: DataFrame) -> DataFrame:
     labels = steps[0].withColumnRenamed("next", "root")
     for step in steps[1:]:
         labels = labels.join(step.withColumnRenamed("id", "root").hint("merge"), "root", "left").select("id", F.coalesce("next", "root").alias("root"))
-    labels = labels.checkpoint() if len(steps) > 1 else labels
+    labels = _written(labels) if len(steps) > 1 else labels
     least = labels.groupBy("root").agg(F.min("id").alias("component"))
     return labels.join(least.hint("merge"), "root").select("id", "component")

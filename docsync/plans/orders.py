@@ -224,26 +224,11 @@ def send_documents(
     index: str = DEFAULT_INDEX,
     writers: int | None = None,
 ) -> None:
-    """Send current documents to the index in bulk requests with routing.
+    """Send current documents, one per id, to the index in bulk requests with routing, and
+    keep every reply in ``results_out``. A failed item fails the job; see ``deliver``."""
+    from docsync.sinks.jobs import deliver
 
-    One document per id, so requests are cut per writer group (a hash of the routing
-    value) and a busy log partition is spread over all writers. Every item of every
-    response is checked and any failure fails the task; the last partial request of
-    each writer is sent; a writer with no documents sends nothing. One result row per
-    request is written to ``results_out``.
-    """
-    from docsync.sinks.jobs import index_requests
-
-    n = writers or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Requests are numbered within a writer group in customer id order.
-    positioned = docs.withColumn("partition", F.lit(0)).withColumn(
-        "offset", F.col("customerId").cast("long")
-    )
-    actions = index_actions(positioned, index=index).withColumn(
-        "writer", F.pmod(F.xxhash64("routing"), F.lit(n)).cast("int")
-    )
-    requests = bulk_batches(actions, batch_size, group="writer")
-    index_requests(requests, transport_factory, n).write.mode("overwrite").parquet(results_out)
+    deliver(index_actions(docs, index=index), transport_factory, results_out, batch_size, writers)
 
 
 def order_index_sync(
@@ -251,25 +236,32 @@ def order_index_sync(
 ) -> DataFrame:
     """The search index after indexing every accepted order over the existing snapshot.
 
-    The current documents are sent in bulk requests through a recording transport under
-    a fresh folder of the shared work area; the final content is the snapshot with each
-    sent id replaced whole by its document.
+    The current documents are sent in bulk requests through an offline transport; the final
+    content is the snapshot with each sent id replaced whole by its document.
     """
-    import functools
-
-    from docsync.sinks.bulk import RecordingTransport
+    from docsync.sinks.bulk import EchoTransport
 
     out = fresh_dir(spark, "order_index_sync")
     snapshot = spark.read.parquet(table_path(data_dir, "index_snapshot"))
-    docs = order_documents_of(_messages(spark, data_dir), clock or read_clock())
-    written = f"{out}/documents"
-    docs.write.mode("overwrite").parquet(written)
-    docs = spark.read.parquet(written)
-    factory = functools.partial(RecordingTransport, f"{out}/received".replace("file:", "", 1))
-    send_documents(docs, factory, f"{out}/results")
+    order_documents_of(_messages(spark, data_dir), clock or read_clock()).write.parquet(f"{out}/documents")
+    docs = spark.read.parquet(f"{out}/documents")
+    send_documents(docs, EchoTransport, f"{out}/results")
     return index_sync_of(snapshot, docs)
 
 
+def index_sync_requests(
+    spark: SparkSession, data_dir: str, batch_size: int = 1, clock: dt.datetime | str | None = None
+) -> DataFrame:
+    """Every document of an index sync as the transport received it, to check delivery."""
+    from docsync.sinks.bulk import EchoTransport
+    from docsync.sinks.jobs import received_documents
+
+    out = fresh_dir(spark, "index_sync_requests")
+    docs = order_documents_of(_messages(spark, data_dir), clock or read_clock())
+    send_documents(docs, EchoTransport, out, batch_size)
+    return received_documents(spark.read.parquet(out))
+
+
 _BODY_SCHEMA = (
     "client string, createdAt string, customerId bigint, orderId string, packetProcessingTime string"
 )

@@ -8,15 +8,23 @@ streaming. The optimizer sees through the views, so naming stages costs nothing.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docsync.functions.time import processing_time
 from docsync.operators.validate import classify_messages
-from docsync.sources.messages import decode_envelope
+from docsync.session import table_path
+from docsync.sources.messages import decode_envelope, read_messages, topic_matches
 
-STAGES = ("decoded", "payload_fields", "required_fields", "order_records")
+#: Which classified messages each stage holds.
+STAGES = {
+    "decoded": "true",
+    "payload_fields": "value is not null",
+    "required_fields": "customer_id is not null and order_id is not null",
+    "order_records": "reason is null",
+}
 
 
 def register_order_stages(
@@ -25,19 +33,22 @@ def register_order_stages(
     prefix: str = "orders_",
     clock: dt.datetime | str | None = None,
     topic_pattern: str | None = r"shop\.orders",
+    views: Sequence[str] | None = None,
 ) -> dict[str, str]:
     """Register decoded messages, payload fields, required fields and order records as
-    views named ``<prefix><stage>``; return stage -> view name."""
-    names = {s: f"{prefix}{s}" for s in STAGES}
+    views named ``<prefix><stage>``, or as ``views`` names them in this order; return
+    stage -> view name."""
+    names = dict(zip(STAGES, views or [f"{prefix}{s}" for s in STAGES], strict=True))
     classified = classify_messages(messages, topic_pattern)
-    (decode_envelope(messages)).createOrReplaceTempView(names["decoded"])
-    fields = classified.where(F.col("value").isNotNull()).select(
+    of_topic = messages if topic_pattern is None else messages.where(topic_matches(topic_pattern))
+    decode_envelope(of_topic).createOrReplaceTempView(names["decoded"])
+    fields = classified.where(STAGES["payload_fields"]).select(
         "partition", "offset", "customer_id", "order_id", "created_at", "client", "customerId", "reason"
     )
     fields.drop("customerId", "reason").createOrReplaceTempView(names["payload_fields"])
-    required = fields.where(F.col("customer_id").isNotNull() & F.col("order_id").isNotNull())
+    required = fields.where(STAGES["required_fields"])
     required.drop("customerId", "reason").createOrReplaceTempView(names["required_fields"])
-    records = required.where(F.col("reason").isNull()).select(
+    records = required.where(STAGES["order_records"]).select(
         "client",
         F.col("created_at").alias("createdAt"),
         "customerId",
@@ -48,3 +59,12 @@ def register_order_stages(
     )
     records.createOrReplaceTempView(names["order_records"])
     return names
+
+
+def named_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the stages as ``PIPELINE_1`` to ``PIPELINE_4`` and count the rows of each, all
+    in one pass over the archive."""
+    messages = read_messages(spark, table_path(data_dir, "order_messages"))
+    views = register_order_stages(spark, messages, views=[f"PIPELINE_{i}" for i in range(1, 5)])
+    counts = classify_messages(messages).agg(*[F.count_if(F.expr(STAGES[s])).alias(v) for s, v in views.items()])
+    return counts.unpivot([], list(views.values()), "stage", "rows")

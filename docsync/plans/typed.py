@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docsync.functions.json import with_json_fields
@@ -88,17 +88,21 @@ def event_props_fields(
     return with_json_fields(events, "props", keys, [f"value_{k}" for k in keys]).drop("props")
 
 
-def snapshot_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Layout of each indexed body, and whether its customer id matches the document id."""
-    snap = _table(spark, data_dir, "index_snapshot")
-    keys = F.json_object_keys("body")
-    layout = (
+def body_layout(body: str) -> Column:
+    """Layout of an indexed body: 'current', 'legacy' or 'unreadable'."""
+    keys = F.json_object_keys(body)
+    return (
         F.when(F.array_contains(keys, "customerId"), F.lit("current"))
         .when(F.array_contains(keys, "customer_id"), F.lit("legacy"))
         .otherwise(F.lit("unreadable"))
     )
+
+
+def snapshot_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Layout of each indexed body, and whether its customer id matches the document id."""
+    snap = _table(spark, data_dir, "index_snapshot")
     with_layout = with_json_fields(
-        snap.select("doc_id", "body", layout.alias("layout")), "body", ["customerId", "customer_id"], ["current_id", "legacy_id"]
+        snap.select("doc_id", "body", body_layout("body").alias("layout")), "body", ["customerId", "customer_id"], ["current_id", "legacy_id"]
     )
     cid = (
         F.when(F.col("layout") == "current", F.col("current_id"))

@@ -20,7 +20,7 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs, read from the session.
 
     On a cluster ``spark.checkpoint.dir`` names a folder every executor can reach. Only
-    when the session has none (a local run) is a fresh local folder created and set.
+    when the session has none (a local run) is a fresh local folder created, once a session.
     """
     sc = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
@@ -28,7 +28,6 @@ def shared_dir(spark: SparkSession) -> str:
         if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
             raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="docsync-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(configured)
     return configured.rstrip("/")

@@ -60,26 +60,27 @@ def components(links: DataFrame) -> DataFrame:
     Each round contracts the links within every task, then points each node at the neighbour
     that comes first: by id, and from the second round on in a hashed order, so long chains
     shrink by a constant share. Only narrow rows move; nothing is gathered on the driver or in
-    one task.
+    one task. As every step is a table, Spark knows the size of its files and broadcasts it
+    only below ``spark.sql.autoBroadcastJoinThreshold``.
     """
     ship_package(links.sparkSession)
-    contract = lambda df: _written(df.where("a <> b").distinct().mapInArrow(forest, "a long, b long"))
-    edges, steps = contract(links.select("a", "b")), []
+    contract = lambda df: _written(df.where("a <> b").mapInArrow(forest, "a long, b long"))
+    edges, steps = contract(links.select("a", "b").distinct()), []
     while not edges.isEmpty():
         rank = F.struct((F.xxhash64("to") if steps else F.lit(0).cast("long")).alias("h"), F.col("to"))
         ends = F.array(F.struct(F.col("a").alias("id"), F.col("b").alias("to")), F.struct(F.col("b").alias("id"), F.col("a").alias("to")), F.struct(F.col("a").alias("id"), F.col("a").alias("to")), F.struct(F.col("b").alias("id"), F.col("b").alias("to")))
         step = _written(edges.select(F.explode(ends).alias("e")).select("e.*").groupBy("id").agg(F.min(rank)["to"].alias("next")))
         steps.append(step)
         edges = contract(
-            edges.join(step.select(F.col("id").alias("a"), F.col("next").alias("x")).hint("merge"), "a")
-            .join(step.select(F.col("id").alias("b"), F.col("next").alias("y")).hint("merge"), "b")
+            edges.join(step.select(F.col("id").alias("a"), F.col("next").alias("x")), "a")
+            .join(step.select(F.col("id").alias("b"), F.col("next").alias("y")), "b")
             .select(F.col("x").alias("a"), F.col("y").alias("b"))
         )
     if not steps:
         return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
     labels = steps[0].withColumnRenamed("next", "root")
     for step in steps[1:]:
-        labels = labels.join(step.withColumnRenamed("id", "root").hint("merge"), "root", "left").select("id", F.coalesce("next", "root").alias("root"))
+        labels = labels.join(step.withColumnRenamed("id", "root"), "root", "left").select("id", F.coalesce("next", "root").alias("root"))
     labels = _written(labels) if len(steps) > 1 else labels
     least = labels.groupBy("root").agg(F.min("id").alias("component"))
-    return labels.join(least.hint("merge"), "root").select("id", "component")
+    return labels.join(least, "root").select("id", "component")

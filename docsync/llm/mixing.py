@@ -1,8 +1,9 @@
 """Sampling that brings several token marginals to target shares at once.
 
 Token counts by source, language and topic are raked: iterative proportional fitting scales
-the cells until each margin has its target shares. A document is then kept with the
-probability that its cell's scaled count asks for.
+the cells until each margin has its target shares of a token budget. No cell gives more tokens
+than it has: scarce ones are kept whole, and the others fill the budget. A document is then
+kept with the probability that its cell's scaled count asks for.
 """
 
 from __future__ import annotations
@@ -24,15 +25,17 @@ def word_count(text: Column) -> Column:
 
 
 def sample_mix(
-    docs: DataFrame, dims: Mapping[str, float | Mapping[str, float]], id_col: str = "doc_id", tokens: Column | None = None, seed: int = 0
+    docs: DataFrame, dims: Mapping[str, float | Mapping[str, float]], id_col: str = "doc_id", tokens: Column | None = None, seed: int = 0,
+    budget: float | None = None,
 ) -> DataFrame:
     """The sampled rows of ``docs``, with their ``keep_probability``.
 
     ``dims`` names the margins. A number ``p`` flattens one: target shares are the present
     shares to the power ``p``, normalised. A mapping gives target weights by value; values
-    without a weight keep their tokens' present share. Null is a value of its own. The
-    probabilities are as large as the mix allows, so the scarcest cell is kept whole. A row's
-    fate depends on its id, ``seed`` and the table's counts, so repeated rows share it. Rows
+    without a weight keep their tokens' present share. Null is a value of its own. ``budget``
+    is the number of tokens to keep, or up to 1 their share of all tokens. Values that have
+    fewer tokens than their target are kept whole. Without a budget the targets are met
+    exactly, with as many tokens as the scarcest cell allows. A row's fate depends on its id, ``seed`` and the table's counts, so repeated rows share it. Rows
     without tokens are kept. ``tokens`` counts a row's tokens (default: words of ``text``).
     """
     names = list(dims)
@@ -47,7 +50,7 @@ def sample_mix(
     cells = total.groupBy(*[pooled(F.col(f"_d{i}"), i).alias(f"_d{i}") for i in range(len(names))]).agg(F.sum("_tokens").alias("n")).where("n > 0").collect()
     total.unpersist()
     keys = [r[:-1] for r in cells]
-    share = dict(zip(keys, keep_shares(keys, np.array([r[-1] for r in cells], float), list(dims.values()))))
+    share = dict(zip(keys, keep_shares(keys, np.array([r[-1] for r in cells], float), list(dims.values()), budget)))
     rates = docs.sparkSession.createDataFrame([(*k, float(v)) for k, v in share.items()], ", ".join([*(f"_d{i} string" for i in range(len(names))), "_rate double"]))
     at = docs.withColumns({f"_d{i}": pooled(value[d], i) for i, d in enumerate(names)})
     chance = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
@@ -55,17 +58,22 @@ def sample_mix(
     return rated.where(chance < F.col("_rate")).select(*[docs[c] for c in docs.columns if c != "keep_probability"], F.col("_rate").alias("keep_probability"))
 
 
-def keep_shares(keys: list[tuple], tokens: np.ndarray, targets: list[float | Mapping[str, float]], rounds: int = 1000) -> np.ndarray:
+def keep_shares(
+    keys: list[tuple], tokens: np.ndarray, targets: list[float | Mapping[str, float]], budget: float | None = None, rounds: int = 1000
+) -> np.ndarray:
     """Share of each cell's tokens to keep so that every margin gets its target shares.
 
     If the margins can't all be met with the cells there are, the last rounds' mix counts.
     """
     if not len(keys):
         return tokens
+    total = tokens.sum()
+    kept, most = (total, np.inf) if budget is None else (total * budget if budget <= 1 else min(budget, total), 1.0)
     margins = []
     for i, target in enumerate(targets):
         values, at = np.unique([k[i] for k in keys], return_inverse=True)
-        present = np.bincount(at, tokens) / tokens.sum()
+        held = np.bincount(at, tokens)
+        present = held / total
         if isinstance(target, Mapping):
             asked = np.array([target.get(v, np.nan) for v in values], float)
             free = np.isnan(asked)
@@ -73,14 +81,25 @@ def keep_shares(keys: list[tuple], tokens: np.ndarray, targets: list[float | Map
             want = np.where(free, present, asked)
         else:
             want = present**target
-        margins.append((at, want / want.sum()))
-    raked = tokens / tokens.sum()
+        margins.append((at, _goals(want / want.sum(), held * most, kept)))
+    rate = np.full(len(tokens), kept / total)
     for _ in range(rounds):
-        before = raked
-        for at, want in margins:
-            now = np.bincount(at, raked, len(want))
-            raked = raked * np.divide(want, now, out=np.zeros_like(want), where=now > 0)[at]
-        if np.abs(raked - before).max() < 1e-12:
+        before = rate
+        for at, goal in margins:
+            now = np.bincount(at, rate * tokens, len(goal))
+            rate = np.minimum(most, rate * np.divide(goal, now, out=np.zeros_like(goal), where=now > 0)[at])
+        if np.abs(rate - before).max() < 1e-12:
             break
-    rate = raked / tokens
-    return rate / rate.max()
+    return rate / rate.max() if budget is None else rate
+
+
+def _goals(want: np.ndarray, held: np.ndarray, kept: float) -> np.ndarray:
+    """Tokens of each value: its share ``want`` of ``kept``, but at most ``held``. What scarce
+    values lack goes to the others."""
+    scale, more = 0.0, kept
+    while more > scale * (1 + 1e-12):
+        scale = more
+        whole = want * scale > held
+        left = want[~whole].sum()
+        more = (kept - held[whole].sum()) / left if left > 0 else scale
+    return np.minimum(held, want * scale)

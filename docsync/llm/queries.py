@@ -107,6 +107,8 @@ def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 #: Powers that flatten the token shares of sources, languages and topics.
 FLATTENED = {"source": 0.8, "lang": 0.9, "topic": 0.9}
+#: Share of all tokens that the mix keeps.
+KEPT_TOKENS = 0.6
 
 
 def text_form(text: Column) -> Column:
@@ -121,4 +123,4 @@ def text_form(text: Column) -> Column:
 def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A sample of the documents with flatter token shares of sources, languages and topics."""
     docs = spark.read.parquet(table_path(sf_dir, "documents")).select("doc_id", "source", "lang", text_form(F.col("text")).alias("topic"), "text")
-    return sample_mix(docs, FLATTENED).drop("text")
+    return sample_mix(docs, FLATTENED, budget=KEPT_TOKENS).drop("text")

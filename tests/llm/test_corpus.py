@@ -144,6 +144,16 @@ def test_mix_meets_every_margin():
     assert share.max() == 1 and np.allclose([kept[:2].sum(), kept[2:4].sum(), kept[::2].sum()], [0.25, 0.25, 0.6])
 
 
+def test_scarce_cells_are_kept_whole_and_leave_the_others():
+    keys = [(f"s{i}", lang) for i in range(20) for lang in ("en", "de")]
+    tokens = np.array([4e6, 1e6] * 20)
+    for more, n in (([], []), ([("new", "en")], [100.0])):
+        all_tokens = np.append(tokens, n)
+        share = mixing.keep_shares(keys + more, all_tokens, [0.8, 0.9], 0.6)
+        assert np.isclose((share * all_tokens).sum(), 0.6 * all_tokens.sum()) and share.max() <= 1 and np.allclose(share[40:], 1)
+        assert share[1] > share[0] > 0.55
+
+
 def test_sample_keeps_columns_and_odd_rows(docs):
     got = mixing.sample_mix(docs, {"label": 0.5, "component": {"c": 1}})
     assert got.columns == [*docs.columns, "keep_probability"] and got.count() == docs.count()

@@ -165,13 +165,18 @@ def _listed(rows: np.ndarray, keys: np.ndarray, lists: pa.Array) -> np.ndarray:
 
 def _earlier(sent: DataFrame, blocks: bool) -> DataFrame:
     """Keys by document that an earlier document holds too, and those to check window by
-    window, as ``doc_id``, ``found`` and ``check``."""
-    return sent.repartition("a").sortWithinPartitions("a", "b", "doc_id").mapInArrow(lambda b: _meet(b, blocks), _KEYS)
+    window, as ``doc_id``, ``found`` and ``check``. Blocks meet by anchor. Windows meet only on
+    equal content, so those of a common anchor are dealt to many tasks."""
+    return sent.repartition(*_meeting(blocks)).sortWithinPartitions("a", "b", "doc_id").mapInArrow(lambda b: _meet(b, blocks), _KEYS)
+
+
+def _meeting(blocks: bool) -> list[str]:
+    return ["a"] if blocks else ["a", "b"]
 
 
 def _meet(batches: Iterator[pa.RecordBatch], blocks: bool) -> Iterator[pa.RecordBatch]:
     empty = lambda n: pa.nulls(n, pa.binary())
-    for rows in whole_runs(batches, "a"):
+    for rows in whole_runs(batches, *_meeting(blocks)):
         listed = rows.filter(pc.or_(rows["found"].is_valid(), rows["check"].is_valid())).select(["doc_id", "found", "check"])
         yield from listed.to_batches()
         rows = rows.filter(pc.and_(rows["found"].is_null(), rows["check"].is_null()))

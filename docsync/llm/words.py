@@ -144,17 +144,17 @@ def key_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def whole_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+def whole_runs(batches: Iterator[pa.RecordBatch], *key: str) -> Iterator[pa.Table]:
     """Tables that never cut a run of equal keys, from batches that are sorted by ``key``."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
-        keys = batch.column(key).to_numpy(zero_copy_only=False)
-        if len(cuts := np.flatnonzero(keys[1:] != keys[:-1])):
+        keys = np.array([batch.column(k).to_numpy(zero_copy_only=False) for k in key])
+        if len(cuts := np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0))):
             yield pa.Table.from_batches([*held, batch.slice(0, cuts[-1] + 1)])
             held = [batch.slice(cuts[-1] + 1)]
-        elif len(keys):
+        elif batch.num_rows:
             held.append(batch)
-            if held[0].column(key)[0].as_py() != keys[0]:
+            if any(held[0].column(k)[0].as_py() != first for k, first in zip(key, keys[:, 0])):
                 yield pa.Table.from_batches(held[:-1])
                 held = held[-1:]
     if held:

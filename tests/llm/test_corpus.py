@@ -8,6 +8,7 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,6 +80,27 @@ def test_repeated_passages(docs, texts):
     assert {r[0]: tuple(r[1:]) for r in substring_dedup.drop_repeated_passages(docs).collect()} == want
 
 
+def test_windows_of_a_common_anchor_are_dealt_out_and_not_held(spark):
+    read = []
+
+    def batches():
+        for b in range(50):
+            read.append(b)
+            yield pa.RecordBatch.from_pylist([{"a": 7, "b": b, "doc_id": i, "spread": False, "found": None, "check": None} for i in (1, 2)], schema)
+
+    schema = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("doc_id", pa.int64()), ("spread", pa.bool_()), ("found", pa.binary()), ("check", pa.binary())])
+    found = (out for out in substring_dedup._meet(batches(), False) if out.num_rows)
+    assert next(found)["doc_id"].to_pylist() == [2] and len(read) < 5
+    assert sum(out.num_rows for out in found) == 49
+    windows = spark.range(100).selectExpr("7L a", "id div 2 b", "id doc_id", "false spread", "binary(null) found", "binary(null) check")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        assert substring_dedup._earlier(windows, False).select(F.spark_partition_id()).distinct().count() > 4
+    finally:
+        spark.conf.unset(setting)
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(40, 16))

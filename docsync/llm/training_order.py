@@ -3,19 +3,23 @@
 Documents become sequences of a fixed length. A keyed permutation gives every sequence its
 slot in the global order without a sort or a table of the order: a Feistel network permutes
 the next power of four, and numbers past the end walk on until they fall inside. Slots are
-dealt by range, so a shard is one run of slots of fixed stride.
+dealt by range: a shard is one run of slots, and its file holds their tokens at fixed stride.
+With ``n`` sequences a shard, the tokens of slot ``s`` start at byte ``s % n * stride`` of the
+file of shard ``s // n``, so a reader goes on from any slot with one seek.
 """
 
 from __future__ import annotations
 
+import uuid
 from base64 import b64decode
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyarrow.fs import FileSystem
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from docsync.llm.words import bounded, mix
@@ -26,6 +30,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 SHARD_SEQUENCES = 4096
 
 _ROW = "slot long, shard long, shard_offset long, doc_id long, part int, n_tokens int, tokens binary"
+_INDEX = _ROW.replace("tokens binary", "stride int")
 
 
 def slot_of(index: np.ndarray, total: int, key: int, rounds: int = 4) -> np.ndarray:
@@ -52,15 +57,25 @@ def byte_pair_encoder(ranks: bytes) -> tiktoken.Encoding:
 
 
 def training_order(docs: DataFrame, rank_file: str, length: int = 1024, key: int = 1) -> DataFrame:
-    """One row for each sequence: ``slot``, ``shard``, ``shard_offset`` (bytes), ``doc_id``,
-    ``part`` (its place in the document), ``n_tokens`` and ``tokens``.
+    """The sequences of new shards in the session's shared folder, as ``read_from`` gives them."""
+    folder = fresh_dir(docs.sparkSession, "shards")
+    write_shards(docs, rank_file, folder, length, key)
+    return read_from(docs.sparkSession, folder)
 
-    ``tokens`` holds ``length`` little-endian ids of two bytes (four for a vocabulary over
-    65,536), filled up with the end token, which also ends each document; ``n_tokens`` counts
-    them without the filling. Null and empty texts are one end token. Repeated rows are
+
+def shard_file(shard: int) -> str:
+    return f"shard-{shard:08d}.bin"
+
+
+def write_shards(docs: DataFrame, rank_file: str, folder: str, length: int = 1024, key: int = 1, sequences: int = SHARD_SEQUENCES) -> None:
+    """Write all sequences to ``folder``, which all executors reach: the shard files of
+    ``sequences`` slots each, and the table ``index`` with the document of each slot.
+
+    A slot holds ``length`` little-endian ids of two bytes (four for a vocabulary over
+    65,536), filled up with the end token, which also ends each document. Null and empty texts are one end token. Repeated rows are
     separate documents. ``rank_file`` lists the vocabulary; the first free id is the end
     token. Sequences are numbered as the tokenised table, written once to the session's
-    shared folder, holds them; rows come in slot order within their shards.
+    shared folder, holds them.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -77,12 +92,14 @@ def training_order(docs: DataFrame, rank_file: str, length: int = 1024, key: int
     lanes = tokens.groupBy("lane").agg(F.sum(count).alias("n"))
     starts = lanes.select("lane", (F.sum("n").over(Window.orderBy("lane")) - F.col("n")).alias("start"))
     total = lanes.agg(F.sum("n")).first()[0] or 0
-    ranges = max(1, min(-(-total // SHARD_SEQUENCES), 100_000))
+    shards = max(1, -(-total // sequences))
+    each = -(-shards // 100_000)
     placed = tokens.join(F.broadcast(starts), "lane").select((F.col("start") + F.col("first")).alias("first"), "doc_id", "ids")
-    return (
-        placed.mapInArrow(lambda b: _cut(b, total, key, end, width, length), _ROW)
-        .repartition(ranges, F.expr(f"slot div {SHARD_SEQUENCES}")).sortWithinPartitions("slot")
+    ordered = (
+        placed.mapInArrow(lambda b: _cut(b, total, key, end, width, length, sequences), _ROW)
+        .repartitionById(-(-shards // each), F.expr(f"cast(shard div {each} as int)")).sortWithinPartitions("slot")
     )
+    ordered.mapInArrow(lambda b: _written(b, folder, width * length), _INDEX).write.parquet(f"{folder}/index")
 
 
 def _encoded(batches: Iterator[pa.RecordBatch], encoder: tiktoken.Encoding, end: int, width: int, length: int) -> Iterator[pa.RecordBatch]:
@@ -96,7 +113,7 @@ def _encoded(batches: Iterator[pa.RecordBatch], encoder: tiktoken.Encoding, end:
         yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), lane, np.int32)), pa.array(before, pa.int64()), batch.column("doc_id"), pa.array(ids, pa.binary())], ["lane", "first", "doc_id", "ids"])
 
 
-def _cut(batches: Iterator[pa.RecordBatch], total: int, key: int, end: int, width: int, length: int) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], total: int, key: int, end: int, width: int, length: int, sequences: int) -> Iterator[pa.RecordBatch]:
     stride, fill = width * length, np.full(length, end, f"<u{width}").tobytes()
     for batch in bounded(batches, "ids"):
         ids = batch.column("ids").to_pylist()
@@ -106,12 +123,59 @@ def _cut(batches: Iterator[pa.RecordBatch], total: int, key: int, end: int, widt
         pieces = [ids[d][p * stride : (p + 1) * stride] for d, p in zip(doc.tolist(), part.tolist())]
         slot = slot_of(batch.column("first").to_numpy()[doc] + part, total, key)
         columns = [
-            pa.array(slot), pa.array(slot // SHARD_SEQUENCES), pa.array(slot % SHARD_SEQUENCES * stride), batch.column("doc_id").take(pa.array(doc)),
+            pa.array(slot), pa.array(slot // sequences), pa.array(slot % sequences * stride), batch.column("doc_id").take(pa.array(doc)),
             pa.array(part, pa.int32()), pa.array([len(x) // width for x in pieces], pa.int32()), pa.array([x + fill[len(x) :] for x in pieces], pa.binary()),
         ]
         yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in _ROW.split(", ")])
 
 
-def read_from(shards: DataFrame, slot: int) -> DataFrame:
-    """The sequences from ``slot`` on, in training order: how an interrupted run resumes."""
-    return shards.where(F.col("slot") >= slot).orderBy("slot")
+def _written(batches: Iterator[pa.RecordBatch], folder: str, stride: int) -> Iterator[pa.RecordBatch]:
+    """Write the shards of slots in order. A file gets its name once it is whole, so a task
+    that is tried again leaves no part of a shard under that name."""
+    files, path = FileSystem.from_uri(folder)
+    files.create_dir(path, recursive=True)
+    shard, out, unfinished = None, None, f"{path}/.{uuid.uuid4().hex}"
+
+    def finish():
+        if out:
+            out.close()
+            files.move(unfinished, f"{path}/{shard_file(shard)}")
+
+    for batch in batches:
+        for number, tokens in zip(batch.column("shard").to_pylist(), batch.column("tokens").to_pylist()):
+            if number != shard:
+                finish()
+                shard, out = number, files.open_output_stream(unfinished)
+            out.write(tokens)
+        yield batch.drop_columns("tokens").append_column("stride", pa.array(np.full(batch.num_rows, stride, np.int32)))
+    finish()
+
+
+def read_from(spark: SparkSession, folder: str, slot: int = 0) -> DataFrame:
+    """The sequences in ``folder`` from ``slot`` on, in training order: how an interrupted run
+    resumes. Earlier slots are not read.
+
+    One row for each: ``slot``, ``shard``, ``shard_offset`` (bytes), ``doc_id``, ``part`` (its
+    place in the document), ``n_tokens`` (without the filling) and ``tokens``.
+    """
+    ship_package(spark)
+    index = spark.read.parquet(f"{folder}/index").where(F.col("slot") >= slot)
+    return index.orderBy("slot").mapInArrow(lambda b: _read(b, folder), _ROW)
+
+
+def _read(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    files, path = FileSystem.from_uri(folder)
+    shard, source = None, None
+    for batch in batches:
+        tokens = []
+        for number, offset, stride in zip(*(batch.column(c).to_pylist() for c in ("shard", "shard_offset", "stride"))):
+            if number != shard:
+                if source:
+                    source.close()
+                shard, source = number, files.open_input_file(f"{path}/{shard_file(number)}")
+            if source.tell() != offset:
+                source.seek(offset)
+            tokens.append(source.read(stride))
+        yield batch.drop_columns("stride").append_column("tokens", pa.array(tokens, pa.binary()))
+    if source:
+        source.close()

@@ -158,6 +158,22 @@ def test_training_order(docs, texts):
     assert {i: encoder.decode(x[:-1]) for i, x in ids.items()} == {i: t or "" for i, t in texts}
 
 
+def test_shard_files_are_read_on_from_any_slot(spark, docs, scratch):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    training_order.write_shards(docs, ranks, scratch, length=64, sequences=50)
+    rows = training_order.read_from(spark, scratch).collect()
+    files = sorted(name for name in os.listdir(scratch) if name.endswith(".bin"))
+    assert [r.slot for r in rows] == list(range(len(rows))) and len(files) == -(-len(rows) // 50) > 3
+    assert b"".join(open(os.path.join(scratch, name), "rb").read() for name in files) == b"".join(r.tokens for r in rows)
+    for r in rows[::37]:
+        with open(os.path.join(scratch, training_order.shard_file(r.shard)), "rb") as file:
+            file.seek(r.shard_offset)
+            assert file.read(128) == r.tokens
+    assert training_order.read_from(spark, scratch, 117).collect() == rows[117:]
+    training_order.write_shards(docs.limit(0), ranks, scratch + "/none")
+    assert training_order.read_from(spark, "file:" + scratch + "/none").count() == 0
+
+
 def test_mix_meets_every_margin():
     keys = [(a, b) for a in "xyz" for b in "pq"]
     tokens = np.array([900.0, 50, 30, 200, 10, 400])

@@ -9,15 +9,16 @@ kept with the probability that its cell's scaled count asks for.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Values of a margin with cells of their own; smaller ones count as one value together. This
-#: bounds the table that is raked.
-VALUES = 64
-OTHER = "\x00other"
+from docsync.session import fresh_dir
+
+#: Most cells that are raked in the driver's memory; larger tables of cells stay in Spark.
+HELD_CELLS = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -42,19 +43,18 @@ def sample_mix(
     value = {d: F.coalesce(F.col(d).cast("string"), F.lit("\x00null")) for d in names}
     counted = docs.select(*[value[d].alias(f"_d{i}") for i, d in enumerate(names)], (word_count(F.col("text")) if tokens is None else tokens).alias("_tokens"))
     total = counted.groupBy(*[f"_d{i}" for i in range(len(names))]).agg(F.sum("_tokens").alias("_tokens")).persist()
-    large = []
-    for i, d in enumerate(names):
-        top = total.groupBy(f"_d{i}").agg(F.sum("_tokens").alias("n")).orderBy(F.desc("n"), f"_d{i}").limit(VALUES).collect()
-        large.append([r[0] for r in top])
-    pooled = lambda c, i: F.when(c.isin(large[i]), c).otherwise(F.lit(OTHER))
-    cells = total.groupBy(*[pooled(F.col(f"_d{i}"), i).alias(f"_d{i}") for i in range(len(names))]).agg(F.sum("_tokens").alias("n")).where("n > 0").collect()
+    at = [f"_d{i}" for i in range(len(names))]
+    cells, targets = total.withColumnRenamed("_tokens", "n").where("n > 0"), list(dims.values())
+    if small := cells.count() <= HELD_CELLS:
+        rows = cells.collect()
+        keys = [r[:-1] for r in rows]
+        share = keep_shares(keys, np.array([r[-1] for r in rows], float), targets, budget)
+        rates = docs.sparkSession.createDataFrame([(*k, float(v)) for k, v in zip(keys, share)], ", ".join([*(f"{d} string" for d in at), "_rate double"]))
+    else:
+        rates = keep_rates(cells, at, targets, budget)
     total.unpersist()
-    keys = [r[:-1] for r in cells]
-    share = dict(zip(keys, keep_shares(keys, np.array([r[-1] for r in cells], float), list(dims.values()), budget)))
-    rates = docs.sparkSession.createDataFrame([(*k, float(v)) for k, v in share.items()], ", ".join([*(f"_d{i} string" for i in range(len(names))), "_rate double"]))
-    at = docs.withColumns({f"_d{i}": pooled(value[d], i) for i, d in enumerate(names)})
     chance = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
-    rated = at.join(F.broadcast(rates), [f"_d{i}" for i in range(len(names))], "left").withColumn("_rate", F.coalesce("_rate", F.lit(1.0)))
+    rated = docs.withColumns({d: value[name] for d, name in zip(at, names)}).join(F.broadcast(rates) if small else rates, at, "left").withColumn("_rate", F.coalesce("_rate", F.lit(1.0)))
     return rated.where(chance < F.col("_rate")).select(*[docs[c] for c in docs.columns if c != "keep_probability"], F.col("_rate").alias("keep_probability"))
 
 
@@ -103,3 +103,51 @@ def _goals(want: np.ndarray, held: np.ndarray, kept: float) -> np.ndarray:
         left = want[~whole].sum()
         more = (kept - held[whole].sum()) / left if left > 0 else scale
     return np.minimum(held, want * scale)
+
+
+def keep_rates(cells: DataFrame, dims: list[str], targets: list[float | Mapping[str, float]], budget: float | None = None, rounds: int = 100) -> DataFrame:
+    """What ``keep_shares`` gives, as ``_rate`` of each row of ``cells`` (the columns ``dims``
+    and the tokens ``n``), for tables of any size. Ends once no rate changes by a millionth."""
+    spark = cells.sparkSession
+    folder, written = fresh_dir(spark, "mix"), count()
+
+    def stored(df: DataFrame) -> DataFrame:
+        path = f"{folder}/{next(written)}"
+        df.write.parquet(path)
+        return spark.read.parquet(path)
+
+    total = float(cells.agg(F.sum("n")).first()[0])
+    kept = total if budget is None else total * budget if budget <= 1 else min(budget, total)
+    bounded = lambda rate: rate if budget is None else F.least(rate, F.lit(1.0))
+    goals = []
+    for d, target in zip(dims, targets):
+        held = cells.groupBy(d).agg(F.sum("n").cast("double").alias("held"))
+        present = F.col("held") / total
+        if isinstance(target, Mapping):
+            weights = spark.createDataFrame([(v, float(w)) for v, w in target.items()], f"{d} string, asked double")
+            held = stored(held.join(weights, d, "left"))
+            free, asked = held.agg(F.sum(F.when(F.col("asked").isNull(), present)), F.sum("asked")).first()
+            want = F.coalesce(F.col("asked") * ((1 - (free or 0.0)) / max(asked or 0.0, 1e-300)), present)
+        else:
+            want = F.pow(present, F.lit(float(target)))
+        held = stored(held.select(d, "held", want.alias("want")))
+        held = held.withColumn("want", F.col("want") / held.agg(F.sum("want")).first()[0])
+        scale, more = 0.0, kept
+        while budget is not None and more > scale * (1 + 1e-12):
+            scale = more
+            whole = F.col("want") * scale > F.col("held")
+            full, left = held.agg(F.sum(F.when(whole, F.col("held"))), F.sum(F.when(~whole, F.col("want")))).first()
+            more = (kept - (full or 0.0)) / left if left else scale
+        goal = F.col("want") * kept if budget is None else F.least("held", F.col("want") * scale)
+        goals.append(stored(held.select(d, goal.alias("goal"))))
+    rated = stored(cells.select(*dims, "n", F.lit(kept / total).alias("_rate"), F.lit(0.0).alias("_before")))
+    for _ in range(rounds):
+        rated = rated.withColumn("_before", F.col("_rate"))
+        for d, goal in zip(dims, goals):
+            now = rated.groupBy(d).agg(F.sum(F.col("_rate") * F.col("n")).alias("now"))
+            factor = now.join(goal, d).select(d, F.when(F.col("now") > 0, F.col("goal") / F.col("now")).otherwise(0.0).alias("factor"))
+            rated = stored(rated.join(factor, d).select(*dims, "n", bounded(F.col("_rate") * F.col("factor")).alias("_rate"), "_before"))
+        if rated.agg(F.max(F.abs(F.col("_rate") - F.col("_before")))).first()[0] < 1e-6:
+            break
+    most = 1.0 if budget is not None else rated.agg(F.max("_rate")).first()[0]
+    return rated.select(*dims, (F.col("_rate") / most).alias("_rate"))

@@ -192,6 +192,21 @@ def test_scarce_cells_are_kept_whole_and_leave_the_others():
         assert share[1] > share[0] > 0.55
 
 
+@pytest.mark.parametrize("budget", [0.5, None])
+def test_every_value_has_its_own_target(monkeypatch, spark, budget):
+    rows = [(i, f"s{i % 90}", "en" if i % 7 else "de", 100 if i % 90 < 80 else 10) for i in range(18000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, lang string, n long").coalesce(1)
+    rates = []
+    for held in (100_000, 0):
+        monkeypatch.setattr(mixing, "HELD_CELLS", held)
+        got = mixing.sample_mix(docs, {"source": {"s85": 0.5, "s1": 1.0, "s2": 2.0}, "lang": 0.9}, tokens=F.col("n"), budget=budget).collect()
+        rates.append({(r.source, r.lang): r.keep_probability for r in got})
+    both = rates[0].keys() & rates[1].keys()
+    assert len(both) > 80 and np.allclose([rates[0][k] for k in both], [rates[1][k] for k in both], atol=1e-4)
+    assert max(rates[0].values()) > 0.999 and (budget is None or rates[0]["s85", "en"] > 0.999)
+    assert 1.9 < rates[0]["s2", "en"] / rates[0]["s1", "en"] < 2.1
+
+
 def test_sample_keeps_columns_and_odd_rows(docs):
     got = mixing.sample_mix(docs, {"label": 0.5, "component": {"c": 1}})
     assert got.columns == [*docs.columns, "keep_probability"] and got.count() == docs.count()

@@ -115,7 +115,7 @@ def text_form(text: Column) -> Column:
     """Form of a text, which stands in for a topic where a table has none."""
     size = F.length(text)
     return (
-        F.when(text.isNull() | (size < 500), "note").when(F.contains(F.substring(text, 1, 2000), F.lit(" | ")), "table")
+        F.when(text.isNull() | (size < 500), "note").when(F.contains(text, F.lit(" | ")), "table")
         .when(size < 5000, "article").otherwise("long read")
     )
 

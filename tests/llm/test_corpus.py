@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from docsync.llm import decontaminate, embedding_join, hilbert_shards, jaccard_join, mixing, quality, secret_ledger, substring_dedup, training_order, url_rules
+from docsync.llm.queries import text_form
 
 DOCS = "doc_id long, text string, label string, component string, score string, shard string, _cell string"
 
@@ -207,6 +208,11 @@ def test_every_value_has_its_own_target(monkeypatch, spark, budget):
     assert 1.9 < rates[0]["s2", "en"] / rates[0]["s1", "en"] < 2.1
 
 
+def test_a_late_table_decides_the_form(spark):
+    texts = spark.createDataFrame([("word " * 900 + "a | b",), ("word " * 900,), (None,)], "text string")
+    assert [r[0] for r in texts.select(text_form(F.col("text"))).collect()] == ["table", "article", "note"]
+
+
 def test_sample_keeps_columns_and_odd_rows(docs):
     got = mixing.sample_mix(docs, {"label": 0.5, "component": {"c": 1}})
     assert got.columns == [*docs.columns, "keep_probability"] and got.count() == docs.count()

@@ -1,11 +1,10 @@
-"""Removal of long passages that an earlier document holds too, by relative parsing.
+"""Removal of long passages that an earlier document holds too.
 
-Every document is parsed into factors, the blocks that it shares with documents of smaller
-id. The word sequence is cut into blocks at places that depend on its content alone: each
+Documents are compared by blocks first, then by windows where blocks differ. The word sequence is cut into blocks at places that depend on its content alone: each
 window of ``window`` words belongs to the anchor (a run of half as many words) with the
 lowest hash in it, and the windows of one anchor form a block. Equal passages are cut alike,
-so a whole block that an earlier document holds is a factor. Where blocks share an anchor but
-not all their words, a factor ends within them, and there each window is checked by itself.
+so a whole block that an earlier document holds goes at once. Where blocks share an anchor but
+not all their words, each window is checked by itself.
 
 Rows are reduced inside each map task before they are shuffled, so a passage that a third of
 all documents hold sends one row a task.

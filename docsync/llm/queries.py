@@ -7,10 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docsync.llm.conversation_trie import digest_of_endings, prefix_tree
 from docsync.llm.decontaminate import benchmark_leaks
 from docsync.llm.embedding_join import near_vectors
 from docsync.llm.hilbert_shards import curve_shards
 from docsync.llm.jaccard_join import similar_groups
+from docsync.llm.kd_search import best_matches
+from docsync.llm.merkle_manifest import audit
 from docsync.llm.mixing import sample_mix
 from docsync.llm.quality import fit_quality, held_out, score_quality
 from docsync.llm.secret_ledger import RULES, findings, scan_unseen
@@ -124,3 +127,24 @@ def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A sample of the documents with flatter token shares of sources, languages and topics."""
     docs = spark.read.parquet(table_path(sf_dir, "documents")).select("doc_id", "source", "lang", text_form(F.col("text")).alias("topic"), "text")
     return sample_mix(docs, FLATTENED, budget=KEPT_TOKENS).drop("text")
+
+
+def audited_documents(documents: DataFrame, found: dict[str, str] | None = None) -> DataFrame:
+    """Documents checked against their manifest: a tree per language under one root. ``found``
+    names the column with the present value of a field."""
+    checked = audit(documents, ["doc_id", "source", "lang", "n_chars", "text"], found=found)
+    return checked.select(F.col("key").alias("doc_id"), "leaf", "subroot", "root", F.col("proof").alias("proof_sha256"), "folded_root", "verified")
+
+
+def conversation_nodes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Nodes of the prefix tree of all conversations, with what sharing each prefix saves."""
+    nodes, ends = prefix_tree(turns, conversations)
+    return nodes.join(digest_of_endings(ends), "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("digest", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The twenty best matches of every twentieth embedding among all others."""
+    return best_matches(spark.read.parquet(table_path(sf_dir, "embeddings")), F.col("vec_id") % 20 == 0)

@@ -1,10 +1,10 @@
 """JSON payload extraction.
 
-Fields are read with ``from_json`` into a struct of text fields: strings lose quotes and
+Fields come from ``json_tuple``, which reads each payload once: strings lose quotes and
 escapes, numbers keep their JSON text (decimals and exponents in shortest plain form),
-nested values come back as compact JSON, and a repeated key counts by its last
-occurrence, null included. A payload that is not one complete JSON object (truncated,
-array, scalar, empty) yields all nulls; trailing text after a complete object is ignored.
+nested values come back as compact JSON, and a repeated key gives its last non-null
+value. A payload that is not one complete JSON object (truncated, array, scalar, empty)
+yields all nulls; trailing text after a complete object is ignored.
 """
 
 from __future__ import annotations
@@ -13,34 +13,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 ORDER_FIELDS = ("customer_id", "order_id", "created_at", "client")
 
 
-CORRUPT = "__corrupt"
-# Parser options: a record that is not one JSON object lands in the corrupt column, and
-# NaN or Infinity tokens are not JSON numbers.
-PARSE_OPTIONS = {"columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "false"}
-
-
 def is_json_object(text: Column) -> Column:
     """True when the text holds one complete JSON object; null for null text."""
     return F.json_object_keys(text).isNotNull()
 
 
-def parse_fields(text: Column, names: Sequence[str]) -> Column:
-    """One parse of the text: a struct of the named keys as text plus a corrupt-record
-    field that is set when the text is not one JSON object (null text gives null)."""
-    schema = StructType([StructField(n, StringType()) for n in [*names, CORRUPT]])
-    return F.from_json(text, schema, PARSE_OPTIONS)
-
-
-def parsed_is_object(parsed: Column) -> Column:
-    """Whether a ``parse_fields`` result came from one JSON object."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull()
-
-
 def with_parsed(df: DataFrame, name: str, parsed: Column) -> DataFrame:
     """Add the costly column ``parsed`` as ``name``, evaluated once per row.
 
@@ -57,11 +38,4 @@ def with_json_fields(
     aliases: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add one text column per key name, parsing each payload once."""
-    aliases = list(aliases or names)
-    tmp = "__json_fields"
-    parsed = with_parsed(df, tmp, parse_fields(F.col(text), list(names)))
-    is_object = parsed_is_object(F.col(tmp))
-    return parsed.select(
-        *df.columns,
-        *[F.when(is_object, F.col(tmp)[n]).alias(a) for n, a in zip(names, aliases)],
-    )
+    return df.select(*df.columns, F.json_tuple(F.col(text), *names).alias(*(aliases or names)))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docsync.functions.ids import strict_int, strict_int_or_fail
-from docsync.functions.json import ORDER_FIELDS, parse_fields, parsed_is_object, with_parsed
+from docsync.functions.json import ORDER_FIELDS, is_json_object, with_json_fields
 from docsync.sources.messages import topic_matches, utf8_text
 
 REASONS = ("null_value", "malformed_json", "missing_required", "bad_integer")
@@ -25,14 +25,13 @@ POSITION = ("topic", "partition", "offset")
 
 
 def parse_order_payload(decoded: DataFrame, text: str = "value") -> DataFrame:
-    """Add ``is_object`` and the four order fields as text, parsing each payload once."""
-    parsed = with_parsed(decoded, "__parsed", parse_fields(F.col(text), ORDER_FIELDS))
-    flagged = parsed.withColumn("is_object", F.coalesce(parsed_is_object(F.col("__parsed")), F.lit(False)))
-    return flagged.select(
-        *decoded.columns,
-        "is_object",
-        *[F.when(F.col("is_object"), F.col("__parsed")[n]).alias(n) for n in ORDER_FIELDS],
-    )
+    """Add the four order fields as text, and ``is_object``, parsing each payload once.
+
+    A payload with a field is an object; only one without any is looked at again.
+    """
+    parsed = with_json_fields(decoded, text)
+    has_field = F.coalesce(*ORDER_FIELDS).isNotNull()
+    return parsed.withColumn("is_object", has_field | F.coalesce(is_json_object(F.col(text)), F.lit(False)))
 
 
 def rejection_reason(customer_id_int: Column) -> Column:

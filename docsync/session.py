@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -41,6 +42,35 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path for it."""
+    sc = spark.sparkContext
+    hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()), hadoop_path
+
+
+def write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file from the driver to wherever Spark can write, all of it or nothing:
+    it gets its name once it is complete, and replaces a file of that name."""
+    fs, part = _file_system(spark, f"{path}.{uuid.uuid4().hex}.part")
+    out = fs.create(part, True)
+    out.write(bytearray(content))
+    out.close()
+    jvm, gateway = spark.sparkContext._jvm, spark.sparkContext._gateway
+    kind = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    replace = gateway.new_array(kind, 1)
+    replace[0] = kind.OVERWRITE
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration())
+    context.rename(part, jvm.org.apache.hadoop.fs.Path(path), replace)
+
+
+def remove_files(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Remove files that the caller wrote in this run."""
+    for path in paths:
+        fs, target = _file_system(spark, path)
+        fs.delete(target, False)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers on every executor.
 
@@ -64,15 +94,6 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     archive = f"{fresh_dir(spark, 'pyfiles')}/docsync.zip"
-    if "://" in archive and not archive.startswith("file:"):
-        jvm = sc._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(archive)
-        out = hpath.getFileSystem(sc._jsc.hadoopConfiguration()).create(hpath, True)
-        out.write(bytearray(buffer.getvalue()))
-        out.close()
-    else:
-        archive = archive.replace("file:", "", 1)
-        with open(archive, "wb") as fh:
-            fh.write(buffer.getvalue())
+    write_file(spark, archive, buffer.getvalue())
     sc.addPyFile(archive)
     sc._docsync_shipped = archive

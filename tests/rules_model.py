@@ -2,7 +2,7 @@
 
 It reads the archive with pyarrow and applies the rules one message at a time, the
 slow and obvious way: decode bytes (invalid sequences as U+FFFD), parse the payload as
-one JSON object (trailing text ignored, a repeated key keeps its last value), take the
+one JSON object (trailing text ignored, a repeated key keeps its last non-null value), take the
 four fields as text, require both ids, and parse the customer id strictly.
 """
 
@@ -15,7 +15,18 @@ import re
 import pyarrow.parquet as pq
 
 INT_TEXT = re.compile(r"[+-]?[0-9]+")
-_DECODER = json.JSONDecoder(parse_constant=lambda name: (_ for _ in ()).throw(ValueError(name)))
+
+
+def last_known(pairs):
+    """An object whose repeated keys keep their last non-null value."""
+    out = {}
+    for key, value in pairs:
+        if value is not None or key not in out:
+            out[key] = value
+    return out
+
+
+_DECODER = json.JSONDecoder(object_pairs_hook=last_known, strict=False, parse_constant=lambda name: (_ for _ in ()).throw(ValueError(name)))
 
 
 def load_messages(path: str) -> list[dict]:

@@ -37,7 +37,9 @@ def one_col(spark, values, ddl="v string"):
         ("", None),
         (None, None),
         ('{"a":1,"a":2}', "2"),
-        ('{"a":1,"a":null}', None),
+        ('{"a":1,"a":null}', "1"),
+        ('{"a":null,"a":null}', None),
+        ('{"a":null,"a":{"b":1,"b":null}}', '{"b":1,"b":null}'),
         ('{"a":1} x', "1"),
         ('{"a":"q\\"uote"}', 'q"uote'),
     ],

@@ -1,15 +1,23 @@
 """Streaming jobs against their batch results, over message files the tests write."""
 
+import functools
+import json
 import os
 import time
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from docsync.plans.messages import order_records_report
 from docsync.plans.orders import customer_order_documents, order_message_quarantine
+from docsync.plans.progress import progress_metrics_of
+from docsync.sinks.bulk import EchoTransport, FirstReachable
+from docsync.sinks.jobs import item_results
+from docsync.sources.messages import read_message_stream
 from docsync.streaming import jobs
+from docsync.streaming.history import ProgressLog, query_progress_history, read_progress
 
 CLOCK = "2024-01-01T00:00:00Z"
 
@@ -122,32 +130,43 @@ def test_foreach_writer_delivers_every_row_once(spark, scratch):
     assert [int(x.split(":")[1].strip(" }")) for x in lines] == list(range(7))
 
 
-def test_index_stream_sends_each_customers_latest_document(spark, sf001, source, scratch):
-    import functools
-    import json
+class Unreachable:
+    """A host that refuses every connection."""
 
-    from docsync.sinks.bulk import RecordingTransport
-    from docsync.sources.messages import read_message_stream
+    def send(self, body, meta=None):
+        raise ConnectionRefusedError("no such host")
 
-    factory = functools.partial(RecordingTransport, f"{scratch}/received")
-    q = jobs.run_index_stream(
-        spark, read_message_stream(spark, source, 1), factory, f"{scratch}/results", f"{scratch}/ck",
-        batch_size=25, trigger=None,
+    def close(self):
+        pass
+
+
+def test_index_stream_equals_the_batch_documents_with_one_host_down(spark, sf001, source, scratch):
+    hosts = functools.partial(FirstReachable, [Unreachable, EchoTransport])
+    run = lambda: jobs.run_index_stream(
+        spark, read_message_stream(spark, source, 1), hosts, f"{scratch}/results", f"{scratch}/quarantine", f"{scratch}/ck",
+        batch_size=25, trigger=None, clock=CLOCK,
+    ).awaitTermination()
+    run()
+    results = spark.read.parquet(f"{scratch}/results")
+    got = {r.doc_id: (r.routing, json.loads(r.body)) for r in jobs.indexed_documents(results).collect()}
+    want = {str(r.customerId): (str(r.customerId), r.asDict()) for r in customer_order_documents(spark, sf001, clock=CLOCK).collect()}
+    assert got == want
+    items = item_results(results)
+    assert items.count() == results.agg(F.sum("docs")).first()[0] and items.where("status <> 201 or failure is not null").isEmpty()
+    assert rows(jobs.read_quarantine(spark, f"{scratch}/quarantine")) == rows(order_message_quarantine(spark, sf001))
+    run()
+    assert spark.read.parquet(f"{scratch}/results").count() == results.count()
+
+
+def test_index_stream_fails_and_keeps_results_when_no_host_answers(spark, source, scratch):
+    query = jobs.run_index_stream(
+        spark, read_message_stream(spark, source, 1), functools.partial(FirstReachable, [Unreachable, Unreachable]),
+        f"{scratch}/results", f"{scratch}/quarantine", f"{scratch}/ck", trigger=None,
     )
-    q.awaitTermination()
-    received = spark.read.json(f"{scratch}/received").collect()
-    last = {}
-    for r in received:
-        lines = r.body.split("\n")
-        for action, body in zip(lines[0::2], lines[1::2]):
-            doc = json.loads(body)
-            head = json.loads(action)["index"]
-            if head["version"] >= last.get(head["_id"], (0,))[0]:
-                last[head["_id"]] = head["version"], doc["orderId"]
-    want = {str(r.customerId): r.orderId for r in customer_order_documents(spark, sf001, clock=CLOCK).collect()}
-    assert {i: order for i, (_, order) in last.items()} == want
-    sent = spark.read.parquet(f"{scratch}/results")
-    assert sent.agg(F.sum("docs")).first()[0] == sum(len(r.body.split("\n")) // 2 for r in received)
+    with pytest.raises(Exception, match="no such host"):
+        query.awaitTermination()
+    kept = item_results(spark.read.parquet(f"{scratch}/results")).collect()
+    assert kept and all(r.status is None and "no such host" in r.failure for r in kept)
 
 
 def test_compaction_keeps_the_current_documents(spark, source, scratch):
@@ -171,9 +190,47 @@ def test_stages_as_views_and_live_progress(spark, sf001, source, scratch):
 
     live = register_order_stages(spark, read_message_stream(spark, source, 1), prefix="live_")
     assert spark.table(live["order_records"]).isStreaming
-    q = spark.table(live["order_records"]).writeStream.format("memory").queryName("live_records") \
-        .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start()
-    q.awaitTermination()
+    with ProgressLog(spark, f"{scratch}/progress") as log:
+        q = spark.table(live["order_records"]).writeStream.format("memory").queryName("live_records") \
+            .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start()
+        q.awaitTermination()
+        log.wait(q)
     assert spark.table("live_records").count() == n
-    reports = reports_of(jobs.progress_table(spark, q)).collect()
+    reports = reports_of(read_progress(spark, f"{scratch}/progress")).collect()
     assert sum(r.p.numInputRows for r in reports) == spark.read.parquet(source).count()
+
+
+def test_history_has_every_micro_batch_once(spark, scratch):
+    for i in range(250):
+        pq.write_table(pa.table({"n": list(range(i % 3 + 1))}), f"{scratch}/{i}.parquet")
+    seen = []
+    with ProgressLog(spark, f"{scratch}/progress", per_file=60) as log:
+        query = (
+            spark.readStream.schema("n long").option("maxFilesPerTrigger", 1).parquet(scratch).writeStream.queryName("many")
+            .foreachBatch(lambda batch, i: seen.append(batch.count())).option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start()
+        )
+        query.awaitTermination()
+        log.wait(query)
+    got = progress_metrics_of(read_progress(spark, f"{scratch}/progress")).orderBy("batchId").collect()
+    assert len(query.recentProgress) < 250 == len(seen)
+    assert [r.batchId for r in got] == list(range(250)) and [r.numInputRows for r in got] == seen
+    assert len([f for f in os.listdir(f"{scratch}/progress") if f.endswith(".json")]) == 4 + 10
+
+
+def test_history_survives_a_failure(spark, source, scratch):
+    def fail_later(batch, i):
+        if i == 2:
+            raise RuntimeError("stopped for the test")
+
+    with ProgressLog(spark, f"{scratch}/progress") as log:
+        query = read_message_stream(spark, source, 1).writeStream.foreachBatch(fail_later).option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start()
+        with pytest.raises(Exception, match="stopped for the test"):
+            query.awaitTermination()
+        log.wait(query)
+    assert {r.batchId for r in progress_metrics_of(read_progress(spark, f"{scratch}/progress")).collect()} >= {0, 1}
+
+
+def test_history_of_the_record_stream(spark, sf0001):
+    got = query_progress_history(spark, sf0001).collect()
+    assert sum(r.numInputRows for r in got) == spark.read.parquet(f"{sf0001}/order_messages.parquet").count()
+    assert {r.name for r in got} == {"PIPELINE_5"} and sorted(r.batchId for r in got) == list(range(len(got)))

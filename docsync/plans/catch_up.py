@@ -20,7 +20,7 @@ from docsync.operators.validate import classify_messages
 from docsync.plans.progress import next_offsets_of, planned_offsets_of
 from docsync.session import fresh_dir, table_path
 from docsync.sources.messages import read_messages, topic_matches
-from docsync.streaming.jobs import ORDERS_TOPIC, read_current_documents, write_order_batch
+from docsync.streaming.jobs import ORDERS_TOPIC, document_table, read_current_documents, write_order_batch
 
 QUERY = "order_catch_up"
 LOG_SCHEMA = "entry_id bigint, query_name string, log string, batch_id bigint, written_at timestamp, offsets string"
@@ -99,12 +99,12 @@ def catch_up(
     own = entries().where(F.col("query_name") == QUERY).groupBy("batch_id").agg(F.max(F.when(F.col("log") == "commits", 1)).alias("done"))
     last, last_done = own.agg(F.max("batch_id"), F.max(F.when(F.col("done") == 1, F.col("batch_id")))).first()
     first_id = 0 if last is None else last + 1 if last == last_done else last
-    todo = _with_batch(messages, plan)
+    todo, documents = _with_batch(messages, plan), document_table(spark, documents_out)
     # A new partition counts as known from its first message on once the first batch is done.
     ends = {"repeated": F.coalesce("planned", "first"), "new": F.coalesce("end", "planned", "first")}
     for batch_id, (name, end) in enumerate(ends.items(), first_id):
         _append(entries(), log_out, "offsets", batch_id, plan.select("topic", "partition", end.alias("next")).where("next is not null"))
-        write_order_batch(todo.where(F.col("batch") == name).select(*messages.columns), batch_id, documents_out, quarantine_out, clock or read_clock())
+        write_order_batch(todo.where(F.col("batch") == name).select(*messages.columns), batch_id, log_out, documents, quarantine_out, clock or read_clock())
         _append(entries(), log_out, "commits", batch_id)
 
 

@@ -64,11 +64,23 @@ def write_file(spark: SparkSession, path: str, content: bytes) -> None:
     context.rename(part, jvm.org.apache.hadoop.fs.Path(path), replace)
 
 
+def read_file(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, from wherever Spark can read; null if there is none."""
+    fs, source = _file_system(spark, path)
+    if not fs.exists(source):
+        return None
+    stream = fs.open(source)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def remove_files(spark: SparkSession, paths: Iterable[str]) -> None:
-    """Remove files that the caller wrote in this run."""
+    """Remove files and folders that the caller wrote in this run."""
     for path in paths:
         fs, target = _file_system(spark, path)
-        fs.delete(target, False)
+        fs.delete(target, True)
 
 
 def ship_package(spark: SparkSession) -> None:

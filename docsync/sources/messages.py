@@ -115,12 +115,19 @@ def read_message_stream(
     path: str,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Read archived message files as a stream, with the declared schema.
+    """Read archived message files as a stream, with the declared schema."""
+    return read_file_stream(spark, path, MESSAGE_SCHEMA, max_files_per_trigger)
 
-    ``path`` is a folder that receives message files, or one file; a single file is read
-    through its folder with a name filter, as the file source needs a folder.
+
+def read_file_stream(
+    spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Read Parquet files as a stream.
+
+    ``path`` is a folder that receives files, or one file; a single file is read through its
+    folder with a name filter, as the file source needs a folder.
     """
-    reader = spark.readStream.schema(MESSAGE_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if _is_directory(spark, path):

@@ -3,6 +3,7 @@
 import functools
 import json
 import os
+import random
 import time
 
 import pyarrow as pa
@@ -15,9 +16,11 @@ from docsync.plans.orders import customer_order_documents, order_message_quarant
 from docsync.plans.progress import progress_metrics_of
 from docsync.sinks.bulk import EchoTransport, FirstReachable
 from docsync.sinks.jobs import item_results
-from docsync.sources.messages import read_message_stream
-from docsync.streaming import jobs
+from docsync.sources.messages import read_file_stream, read_message_stream
+from docsync.streaming import jobs, merged
 from docsync.streaming.history import ProgressLog, query_progress_history, read_progress
+from docsync.streaming.tables import LatestTable
+from tests.rules_model import classified
 
 CLOCK = "2024-01-01T00:00:00Z"
 
@@ -67,9 +70,11 @@ def test_stream_equals_batch_and_restart_reads_nothing(spark, sf001, source, scr
 
 def test_replayed_micro_batch_changes_nothing(spark, source, scratch):
     batch = spark.read.parquet(source)
-    for _ in range(2):
-        jobs.write_order_batch(batch, 0, f"{scratch}/d", f"{scratch}/q", CLOCK)
-    assert spark.read.parquet(f"{scratch}/d").count() == jobs.read_current_documents(spark, f"{scratch}/d").count()
+    for clock in (CLOCK, "2030-01-01T00:00:00Z"):
+        jobs.write_order_batch(batch, 0, "q", jobs.document_table(spark, f"{scratch}/d"), f"{scratch}/q", clock)
+    documents = jobs.read_current_documents(spark, f"{scratch}/d")
+    assert len(jobs.document_table(spark, f"{scratch}/d").folders()) == 1
+    assert {r[0] for r in documents.select("packetProcessingTime").distinct().collect()} == {"2024-01-01T00:00:00Z[GMT]"}
 
 
 def test_append_stream_has_one_record_per_accepted_position(spark, sf001, source, scratch):
@@ -169,14 +174,58 @@ def test_index_stream_fails_and_keeps_results_when_no_host_answers(spark, source
     assert kept and all(r.status is None and "no such host" in r.failure for r in kept)
 
 
-def test_compaction_keeps_the_current_documents(spark, source, scratch):
-    batch = spark.read.parquet(source)
-    halves = batch.randomSplit([0.5, 0.5], seed=7)
-    for i, part in enumerate(halves):
-        jobs.write_order_batch(part, i, f"{scratch}/d", f"{scratch}/q", CLOCK)
-    jobs.compact_documents(spark, f"{scratch}/d", f"{scratch}/c")
-    compacted = spark.read.parquet(f"{scratch}/c").select(*jobs.RECORD_COLUMNS)
-    assert rows(compacted) == rows(jobs.read_current_documents(spark, f"{scratch}/d"))
+def test_a_table_keeps_few_folders_and_the_latest_rows(spark, scratch):
+    rng, latest = random.Random(3), {}
+    open_table = lambda: LatestTable(spark, f"{scratch}/t", ["k"], ["at"], merge_at=3)
+    table = open_table()
+    with pytest.raises(ValueError):
+        table.read()
+    for batch in range(30):
+        added = [(rng.randrange(20), rng.randrange(1000) * 100 + batch, None if batch % 4 else f"v{batch}") for _ in range(5)]
+        for k, at, v in added:
+            latest[k] = max(latest.get(k, (-1,)), (at, v), key=lambda x: x[0])
+        before = table.read() if batch else None
+        table.add(spark.createDataFrame(added, "k int, at long, v string").coalesce(1), batch, "a")
+        if batch % 9 == 5:
+            table = open_table()  # a restart
+            table.add(spark.createDataFrame([(0, 10**9, "replayed")], "k int, at long, v string"), batch, "a")
+            assert before.count() > 0  # a reader that began before still finds its files
+    assert {r.k: (r.at, r.v) for r in table.read().collect()} == latest
+    assert len(table.folders()) <= 2 * 4
+    assert len([f for f in os.listdir(f"{scratch}/t") if "json" not in f]) < 30
+    table.add(spark.createDataFrame([(0, 10**9, "other")], "k int, at long, v string"), 0, "b")
+    assert table.read().where("k = 0").first().v == "other"
+
+
+def test_merged_orders(spark, sf0001, scratch):
+    details = pq.read_table(f"{sf0001}/order_details.parquet")
+    os.makedirs(f"{scratch}/details")
+    for i in range(3):
+        pq.write_table(details.take([j for j in reversed(range(details.num_rows)) if j % 3 == i]), f"{scratch}/details/{i}.parquet")
+    messages = split_archive(sf0001, f"{scratch}/messages")
+    schema = spark.read.parquet(f"{scratch}/details").schema
+    for _ in range(2):
+        for query in merged.run_merged_orders_streams(
+            spark, read_message_stream(spark, messages, 1), read_file_stream(spark, f"{scratch}/details", schema, 1), f"{scratch}/orders", f"{scratch}/ck", trigger=None
+        ):
+            query.awaitTermination()
+    log, export = {}, {}
+    place = lambda m: (m["timestamp"], m["topic"], m["partition"], m["offset"])
+    for m in classified(f"{sf0001}/order_messages.parquet", None):
+        if m["reason"] is None and m["topic"].startswith("shop.orders") and (m["order_id"] not in log or place(m) > place(log[m["order_id"]])):
+            log[m["order_id"]] = m
+    for d in details.to_pylist():
+        at = lambda d: (d["updated_at"], d["detail_id"])
+        if d["order_ref"] not in export or at(d) > at(export[d["order_ref"]]):
+            export[d["order_ref"]] = d
+    want = {}
+    for i in log.keys() | export.keys():
+        m, d = log.get(i), export.get(i)
+        found = "both" if m and d else "log_only" if m else "export_only"
+        want[i] = (found, m and m["customerId"], m and m["client"], d and d["customer_id"], d and d["amount"], d and d["quantity"], d and d["tags"])
+    for got in (merged.read_merged_orders(spark, f"{scratch}/orders").collect(), merged.merged_orders_stream(spark, sf0001).collect()):
+        assert {r.order_id: (r.found, r.log_customer, r.client, r.export_customer, r.amount, r.quantity, r.tags) for r in got} == want and len(got) == len(want)
+    assert {v[0] for v in want.values()} >= {"both", "log_only"}
 
 
 def test_stages_as_views_and_live_progress(spark, sf001, source, scratch):

@@ -25,7 +25,7 @@ from docsync.session import shared_dir, ship_package
 #: Most documents and shingles of one comparison; larger candidate sets are cut up.
 BLOCK_DOCS, BLOCK_SHINGLES = 1000, 1_000_000
 #: Part signatures held in one map task before they are reduced and sent on.
-HELD_PARTS = 3_000_000
+HELD_PARTS = 750_000
 #: Documents sampled for common shingles, and most shingles that count as common.
 SAMPLED, COMMON = 8000, 200_000
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 _BYTE_STEP, _WORD_STEP = 0x9E3779B97F4A7C1B, 0xD1342543DE82EF93
 _SPACE = np.zeros(256, bool)

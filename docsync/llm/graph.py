@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docsync.session import fresh_dir, ship_package
@@ -41,6 +42,17 @@ def forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held = []
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of steps that are done.
+
+    Spark deletes them once nothing on the driver refers to their plan and its memory is
+    collected, which a driver with free memory may not do for hours while disks fill up. Steps
+    that are still needed must have been written before.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def _written(df: DataFrame) -> DataFrame:
     """``df`` as a table in the session's shared folder.
 

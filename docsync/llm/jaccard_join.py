@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docsync.llm.graph import components, local_roots
+from docsync.llm.graph import components, free_shuffles, local_roots
 from docsync.llm.words import Runs, Words, bounded, key_runs, mix, split_words
 from docsync.session import shared_dir, ship_package
 
@@ -49,17 +49,13 @@ def similar_groups(docs: DataFrame, shingle: int = 5, similarity: tuple[int, int
         sets.where("n_shingles > 0").groupBy("f1", "f2")
         .agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"), F.max("n_shingles").alias("size"))
     )
-    common = spark.sparkContext.broadcast(_common_shingles(docs, sets, shingle))
-    parts = (
-        docs.mapInArrow(lambda b: _parts(b, shingle, similarity, common.value), "part long, doc_id long, root long")
-        .repartition("part").sortWithinPartitions("part")
-    )
-    near = components(parts.mapInArrow(_meetings, "a long, b long"))
+    near = _candidates(docs, sets, shingle, similarity)
     members = (
         near.join(sets, near.id == sets.doc_id).groupBy("component", "f1", "f2")
         .agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("size"))
-    )
-    links = components(_links(docs, members.select("component", "doc_id", "size").checkpoint(), shingle, similarity))
+    ).select("component", "doc_id", "size").checkpoint()
+    free_shuffles(spark)
+    links = components(_links(docs, members, shingle, similarity))
     copies = copies.where("first_id < last_id").select("f1", "f2", "first_id").checkpoint()
     return (
         sets.join(copies, ["f1", "f2"], "left")
@@ -69,6 +65,13 @@ def similar_groups(docs: DataFrame, shingle: int = 5, similarity: tuple[int, int
     )
 
 
+def _candidates(docs: DataFrame, sets: DataFrame, shingle: int, similarity: tuple[int, int]) -> DataFrame:
+    """Components of documents that share a part signature: all that can be linked, and more."""
+    common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs, sets, shingle))
+    parts = docs.mapInArrow(lambda b: _parts(b, shingle, similarity, common.value), "part long, doc_id long, root long")
+    return components(parts.repartition("part").sortWithinPartitions("part").mapInArrow(_meetings, "a long, b long"))
+
+
 def shingle_sets(words: Words, size: int) -> Iterator[np.ndarray]:
     """Sorted distinct shingle hashes of each text."""
     runs, first = Runs(words.hashes), words.first
@@ -239,6 +242,7 @@ def _links(docs: DataFrame, members: DataFrame, shingle: int, similarity: tuple[
     large = rows.where("blocks > 1")
     if large.isEmpty():
         return links
+    free_shuffles(docs.sparkSession)
     label = components(links)
     for name, of in (("label", "doc_id"), ("first_label", "first_id")):
         large = large.join(label.select(F.col("id").alias(of), F.col("component").alias(name)), of, "left").withColumn(name, F.coalesce(name, of))

@@ -53,7 +53,7 @@ def free_shuffles(spark: SparkSession) -> None:
     spark.sparkContext._jvm.System.gc()
 
 
-def _written(df: DataFrame) -> DataFrame:
+def written(df: DataFrame) -> DataFrame:
     """``df`` as a table in the session's shared folder.
 
     A checkpoint keeps the size that was estimated for its plan, and a join's estimate is the
@@ -76,12 +76,12 @@ def components(links: DataFrame) -> DataFrame:
     only below ``spark.sql.autoBroadcastJoinThreshold``.
     """
     ship_package(links.sparkSession)
-    contract = lambda df: _written(df.where("a <> b").mapInArrow(forest, "a long, b long"))
+    contract = lambda df: written(df.where("a <> b").mapInArrow(forest, "a long, b long"))
     edges, steps = contract(links.select("a", "b").distinct()), []
     while not edges.isEmpty():
         rank = F.struct((F.xxhash64("to") if steps else F.lit(0).cast("long")).alias("h"), F.col("to"))
         ends = F.array(F.struct(F.col("a").alias("id"), F.col("b").alias("to")), F.struct(F.col("b").alias("id"), F.col("a").alias("to")), F.struct(F.col("a").alias("id"), F.col("a").alias("to")), F.struct(F.col("b").alias("id"), F.col("b").alias("to")))
-        step = _written(edges.select(F.explode(ends).alias("e")).select("e.*").groupBy("id").agg(F.min(rank)["to"].alias("next")))
+        step = written(edges.select(F.explode(ends).alias("e")).select("e.*").groupBy("id").agg(F.min(rank)["to"].alias("next")))
         steps.append(step)
         edges = contract(
             edges.join(step.select(F.col("id").alias("a"), F.col("next").alias("x")), "a")
@@ -93,6 +93,6 @@ def components(links: DataFrame) -> DataFrame:
     labels = steps[0].withColumnRenamed("next", "root")
     for step in steps[1:]:
         labels = labels.join(step.withColumnRenamed("id", "root"), "root", "left").select("id", F.coalesce("next", "root").alias("root"))
-    labels = _written(labels) if len(steps) > 1 else labels
+    labels = written(labels) if len(steps) > 1 else labels
     least = labels.groupBy("root").agg(F.min("id").alias("component"))
     return labels.join(least, "root").select("id", "component")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docsync.llm.graph import components, free_shuffles, local_roots
+from docsync.llm.graph import components, free_shuffles, local_roots, written
 from docsync.llm.words import Runs, Words, bounded, key_runs, mix, split_words
 from docsync.session import shared_dir, ship_package
 
@@ -225,8 +225,10 @@ def _links(docs: DataFrame, members: DataFrame, shingle: int, similarity: tuple[
     that document doesn't reach is then compared with every block of the set. Documents that
     are connected already are not compared, nor are two blocks that hold only such.
     """
+    # As a table, the narrow rows have a known size. Below Spark's threshold for broadcasts, the
+    # texts then go straight to their blocks.
     compare = lambda rows: (
-        rows.join(docs, "doc_id").select("block", "doc_id", "label", "text").repartition("block").sortWithinPartitions("block")
+        docs.join(written(rows), "doc_id").select("block", "doc_id", "label", "text").repartition("block").sortWithinPartitions("block")
         .mapInArrow(lambda b: _compare(b, shingle, similarity), "a long, b long")
     )
     blocks = lambda n, size: F.ceil(F.greatest(n / BLOCK_DOCS, size / BLOCK_SHINGLES)).cast("int")

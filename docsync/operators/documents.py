@@ -97,13 +97,13 @@ def index_actions(
     with_type: bool = False,
     type_name: str = DEFAULT_TYPE,
     version: str | None = None,
+    id_from: str = "customerId",
 ) -> DataFrame:
-    """Address each document: index, optional mapping type, id and routing, body and
-    the bulk action line. With ``version``, a column of whole numbers, the index keeps a
+    """Address each document: index, optional mapping type, id (the column ``id_from`` as text),
+    the customer id as routing, body and the bulk action line. With ``version``, a column of whole numbers, the index keeps a
     document that it holds in a higher version. Extra columns of ``docs`` (positions) are carried along."""
     if "customerId" not in docs.columns:
         raise ValueError("documents need a customerId column to be addressed")
-    doc_id = document_id(F.col("customerId"))
     addr = [F.lit(index).alias("_index")]
     if with_type:
         addr.append(F.lit(type_name).alias("_type"))
@@ -114,8 +114,8 @@ def index_actions(
     with_id = docs.select(
         F.lit(index).alias("index"),
         (F.lit(type_name) if with_type else F.lit(None).cast("string")).alias("type"),
-        doc_id.alias("id"),
-        doc_id.alias("routing"),
+        document_id(F.col(id_from)).alias("id"),
+        document_id(F.col("customerId")).alias("routing"),
         to_document([F.col(c) for c in BODY_FIELDS]).alias("body"),
         *extra,
     )

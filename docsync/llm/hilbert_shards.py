@@ -23,6 +23,9 @@ def curve_shards(df: DataFrame, dims: Sequence[str], id_col: str, shards: int =
     ranges. Nulls count as lowest. Rows of one grid cell follow in a hashed order of ``id_col``;
     equal rows take places of their own. Existing columns ``shard`` and ``slot`` are replaced.
     """
+    # Columns get names that can't clash with those made here.
+    given = {c: f"c{i}" for i, c in enumerate(df.columns)}
+    df, dims, id_col = df.toDF(*given.values()), [given[d] for d in dims], given[id_col]
     measures = {d: _measure(df, d) for d in dims}
     steps = [i / 2**bits for i in range(1, 2**bits)]
     found = df.agg(F.count(F.lit(1)), *[F.percentile_approx(m, steps, 10_000) for m in measures.values()]).first()
@@ -49,7 +52,7 @@ def curve_shards(df: DataFrame, dims: Sequence[str], id_col: str, shards: int =
     return (
         ranked.withColumn("shard", F.expr(f"cast(_rank * {shards} div {max(1, total)} as int)"))
         .withColumn("slot", F.expr(f"_rank - (shard * {total}L + {shards - 1}) div {shards}"))
-        .drop("_cell", "_part", "_place", "_start", "_rank")
+        .select(*[F.col(new).alias(c) for c, new in given.items() if c not in ("shard", "slot")], "shard", "slot")
     )
 
 

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from docsync.session import fresh_dir
 
+#: Most rounds of raking, and the largest change of a rate in a round that ends them.
+ROUNDS, SETTLED = 1000, 1e-9
 #: Most cells that are raked in the driver's memory; larger tables of cells stay in Spark.
 HELD_CELLS = 100_000
 
@@ -39,7 +41,7 @@ def sample_mix(
     exactly, with as many tokens as the scarcest cell allows. A row's fate depends on its id, ``seed`` and the table's counts, so repeated rows share it. Rows
     without tokens are kept. ``tokens`` counts a row's tokens (default: words of ``text``).
     """
-    names = list(dims)
+    names, free = list(dims), "_" * (1 + max(map(len, docs.columns)))  # longer than any column's name
     value = {d: F.coalesce(F.col(d).cast("string"), F.lit("\x00null")) for d in names}
     counted = docs.select(*[value[d].alias(f"_d{i}") for i, d in enumerate(names)], (word_count(F.col("text")) if tokens is None else tokens).alias("_tokens"))
     total = counted.groupBy(*[f"_d{i}" for i in range(len(names))]).agg(F.sum("_tokens").alias("_tokens")).persist()
@@ -53,13 +55,15 @@ def sample_mix(
     else:
         rates = keep_rates(cells, at, targets, budget)
     total.unpersist()
+    at, rate = [f"{free}d{i}" for i in range(len(names))], F.col(f"{free}rate")
+    rates = rates.withColumnsRenamed({"_rate": f"{free}rate", **{f"_d{i}": d for i, d in enumerate(at)}})
     chance = F.pmod(F.xxhash64(F.col(id_col), F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
-    rated = docs.withColumns({d: value[name] for d, name in zip(at, names)}).join(F.broadcast(rates) if small else rates, at, "left").withColumn("_rate", F.coalesce("_rate", F.lit(1.0)))
-    return rated.where(chance < F.col("_rate")).select(*[docs[c] for c in docs.columns if c != "keep_probability"], F.col("_rate").alias("keep_probability"))
+    rated = docs.withColumns({d: value[name] for d, name in zip(at, names)}).join(F.broadcast(rates) if small else rates, at, "left").withColumn(f"{free}rate", F.coalesce(rate, F.lit(1.0)))
+    return rated.where(chance < rate).select(*[docs[c] for c in docs.columns if c != "keep_probability"], rate.alias("keep_probability"))
 
 
 def keep_shares(
-    keys: list[tuple], tokens: np.ndarray, targets: list[float | Mapping[str, float]], budget: float | None = None, rounds: int = 1000
+    keys: list[tuple], tokens: np.ndarray, targets: list[float | Mapping[str, float]], budget: float | None = None, rounds: int = ROUNDS
 ) -> np.ndarray:
     """Share of each cell's tokens to keep so that every margin gets its target shares.
 
@@ -88,7 +92,7 @@ def keep_shares(
         for at, goal in margins:
             now = np.bincount(at, rate * tokens, len(goal))
             rate = np.minimum(most, rate * np.divide(goal, now, out=np.zeros_like(goal), where=now > 0)[at])
-        if np.abs(rate - before).max() < 1e-12:
+        if np.abs(rate - before).max() < SETTLED:
             break
     return rate / rate.max() if budget is None else rate
 
@@ -105,9 +109,9 @@ def _goals(want: np.ndarray, held: np.ndarray, kept: float) -> np.ndarray:
     return np.minimum(held, want * scale)
 
 
-def keep_rates(cells: DataFrame, dims: list[str], targets: list[float | Mapping[str, float]], budget: float | None = None, rounds: int = 100) -> DataFrame:
+def keep_rates(cells: DataFrame, dims: list[str], targets: list[float | Mapping[str, float]], budget: float | None = None, rounds: int = ROUNDS) -> DataFrame:
     """What ``keep_shares`` gives, as ``_rate`` of each row of ``cells`` (the columns ``dims``
-    and the tokens ``n``), for tables of any size. Ends once no rate changes by a millionth."""
+    and the tokens ``n``), for tables of any size, by the same rounds."""
     spark = cells.sparkSession
     folder, written = fresh_dir(spark, "mix"), count()
 
@@ -147,7 +151,7 @@ def keep_rates(cells: DataFrame, dims: list[str], targets: list[float | Mapping[
             now = rated.groupBy(d).agg(F.sum(F.col("_rate") * F.col("n")).alias("now"))
             factor = now.join(goal, d).select(d, F.when(F.col("now") > 0, F.col("goal") / F.col("now")).otherwise(0.0).alias("factor"))
             rated = stored(rated.join(factor, d).select(*dims, "n", bounded(F.col("_rate") * F.col("factor")).alias("_rate"), "_before"))
-        if rated.agg(F.max(F.abs(F.col("_rate") - F.col("_before")))).first()[0] < 1e-6:
+        if rated.agg(F.max(F.abs(F.col("_rate") - F.col("_before")))).first()[0] < SETTLED:
             break
     most = 1.0 if budget is not None else rated.agg(F.max("_rate")).first()[0]
     return rated.select(*dims, (F.col("_rate") / most).alias("_rate"))

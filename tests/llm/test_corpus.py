@@ -260,3 +260,11 @@ def test_pipeline_keeps_columns_and_only_drops_rows(spark, data_root):
     after = corpus_pipeline.run(spark, folder)
     assert after.columns == [*before.columns, "shard", "slot"]
     assert 0 < after.count() == after.join(before.select("doc_id"), "doc_id").count() < before.count()
+
+
+def test_columns_may_have_any_name(docs):
+    clashing = docs.withColumns({c: F.lit("mine") for c in ("_start", "_rate", "_d0", "_part", "c0", "_tokens")})
+    sharded = hilbert_shards.curve_shards(clashing, ["doc_id"], "doc_id", 3)
+    assert sharded.columns == [*[c for c in clashing.columns if c != "shard"], "shard", "slot"]
+    for got in (sharded, mixing.sample_mix(clashing, {"label": 0.5})):
+        assert got.count() == docs.count() and got.where("_start = 'mine' and _rate = 'mine' and _d0 = 'mine' and _cell = 'x' and c0 = 'mine'").count() == docs.count()

@@ -13,6 +13,11 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def parses(plan):
+    """Times that a plan reads fields out of JSON."""
+    return plan.count("from_json(") + plan.count("Generate json_tuple(")
+
+
 def test_document_plan(spark, sf001):
     messages = spark.read.schema(MESSAGE_SCHEMA).parquet(f"{sf001}/order_messages.parquet")
     plan = plan_of(order_documents_of(messages, "2024-01-01T00:00:00Z"))
@@ -20,7 +25,7 @@ def test_document_plan(spark, sf001):
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,shop.orders)]" in plan
     read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "timestampType" not in read_schema and "key" not in read_schema
-    assert plan.count("from_json") == 1
+    assert parses(plan) == 1
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert len(shuffles) == 1 and "customerId" in shuffles[0]
 
@@ -31,11 +36,11 @@ def test_document_plan(spark, sf001):
     (messages.strict_customer_ids, 1),
     (typed.event_props_fields, 1),
     (typed.snapshot_layout_check, 1),
-    (bulk.bulk_item_results, 1),
+    (bulk.bulk_item_results, 2),  # the response, and the error of an item
     (bulk.bulk_request_outcomes, 1),
     (bulk.bulk_latency_by_partition, 1),
     (progress.progress_partition_ranges, 3),
 ], ids=lambda x: getattr(x, "__name__", None))
 def test_each_text_is_parsed_once(spark, sf0001, report, texts):
     plan = report(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json") == texts
+    assert parses(plan) == texts

@@ -1,6 +1,7 @@
 """Token sequences in training order, as shards that can be read on from any slot.
 
-Documents become sequences of a fixed length. A keyed permutation gives every sequence its
+Documents follow each other and are cut into sequences of a fixed length, so that only the last
+sequence of a task needs filling. A keyed permutation gives every sequence its
 slot in the global order without a sort or a table of the order: a Feistel network permutes
 the next power of four, and numbers past the end walk on until they fall inside. Slots are
 dealt by range: a shard is one run of slots, and its file holds their tokens at fixed stride.
@@ -10,6 +11,7 @@ file of shard ``s // n``, so a reader goes on from any slot with one seek.
 
 from __future__ import annotations
 
+import re
 import uuid
 from base64 import b64decode
 from collections.abc import Iterator
@@ -26,11 +28,18 @@ from docsync.llm.words import bounded, mix
 from docsync.session import fresh_dir, ship_package
 
 #: Where byte-pair vocabularies of this kind split a text before they merge bytes.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
 SHARD_SEQUENCES = 4096
 
-_ROW = "slot long, shard long, shard_offset long, doc_id long, part int, n_tokens int, tokens binary"
-_INDEX = _ROW.replace("tokens binary", "stride int")
+#: Runs of blanks that are encoded on their own: all of a run at the end of a text, else all but
+#: the blank before the next word.
+LONG_BLANKS = re.compile(r"((?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{65536,}(?:\Z|(?=[^\S\x1c-\x1f])))")
+
+_COLUMNS = ["slot", "shard", "shard_offset", "n_tokens", "spans", "tokens"]
+_SPANS = "n_tokens int, spans array<struct<doc_id: long, doc_start: long, n_tokens: int>>"
+_SPAN_TYPE = pa.list_(pa.struct([("doc_id", pa.int64()), ("doc_start", pa.int64()), ("n_tokens", pa.int32())]))
+_INDEX = f"slot long, shard long, shard_offset long, {_SPANS}, stride int"
+_ROW = _INDEX.replace("stride int", "tokens binary")
 
 
 def slot_of(index: np.ndarray, total: int, key: int, rounds: int = 4) -> np.ndarray:
@@ -69,13 +78,13 @@ def shard_file(shard: int) -> str:
 
 def write_shards(docs: DataFrame, rank_file: str, folder: str, length: int = 1024, key: int = 1, sequences: int = SHARD_SEQUENCES) -> None:
     """Write all sequences to ``folder``, which all executors reach: the shard files of
-    ``sequences`` slots each, and the table ``index`` with the document of each slot.
+    ``sequences`` slots each, and the table ``index`` with the documents of each slot.
 
     A slot holds ``length`` little-endian ids of two bytes (four for a vocabulary over
-    65,536), filled up with the end token, which also ends each document. Null and empty texts are one end token. Repeated rows are
-    separate documents. ``rank_file`` lists the vocabulary; the first free id is the end
-    token. Sequences are numbered as the tokenised table, written once to the session's
-    shared folder, holds them.
+    65,536). The end token follows each document and fills the last sequence of a task. Null
+    and empty texts are one end token. Repeated rows are separate documents. ``rank_file``
+    lists the vocabulary; the first free id is the end token. Sequences are numbered as the
+    tokenised table, written once to the session's shared folder, holds them.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -85,48 +94,67 @@ def write_shards(docs: DataFrame, rank_file: str, folder: str, length: int = 102
     width = 2 if end < 1 << 16 else 4
     shared, table = spark.sparkContext.broadcast(ranks), fresh_dir(spark, "tokens") + "/table"
     docs.select("doc_id", "text").mapInArrow(
-        lambda b: _encoded(b, byte_pair_encoder(shared.value), end, width, length), "lane int, first long, doc_id long, ids binary"
+        lambda b: _packed(b, byte_pair_encoder(shared.value), end, width, length), f"lane int, number long, {_SPANS}, tokens binary"
     ).write.parquet(table)
     tokens = spark.read.parquet(table)
-    count = F.ceil(F.octet_length("ids") / (width * length))
-    lanes = tokens.groupBy("lane").agg(F.sum(count).alias("n"))
+    lanes = tokens.groupBy("lane").agg(F.count("*").alias("n"))
     starts = lanes.select("lane", (F.sum("n").over(Window.orderBy("lane")) - F.col("n")).alias("start"))
     total = lanes.agg(F.sum("n")).first()[0] or 0
     shards = max(1, -(-total // sequences))
     each = -(-shards // 100_000)
-    placed = tokens.join(F.broadcast(starts), "lane").select((F.col("start") + F.col("first")).alias("first"), "doc_id", "ids")
+    numbered = tokens.join(F.broadcast(starts), "lane").withColumn("number", F.col("start") + F.col("number"))
     ordered = (
-        placed.mapInArrow(lambda b: _cut(b, total, key, end, width, length, sequences), _ROW)
+        numbered.select("number", *_COLUMNS[3:]).mapInArrow(lambda b: _placed(b, total, key, width * length, sequences), _ROW)
         .repartitionById(-(-shards // each), F.expr(f"cast(shard div {each} as int)")).sortWithinPartitions("slot")
     )
     ordered.mapInArrow(lambda b: _written(b, folder, width * length), _INDEX).write.parquet(f"{folder}/index")
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], encoder: tiktoken.Encoding, end: int, width: int, length: int) -> Iterator[pa.RecordBatch]:
-    lane, first = TaskContext.get().partitionId(), 0
-    last = np.array([end], f"<u{width}").tobytes()
-    for batch in bounded(batches):
-        ids = [np.array(encoder.encode_ordinary(t or ""), f"<u{width}").tobytes() + last for t in batch.column("text").to_pylist()]
-        counts = np.array([-(-len(x) // (width * length)) for x in ids])
-        before = first + counts.cumsum() - counts
-        first += int(counts.sum())
-        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(ids), lane, np.int32)), pa.array(before, pa.int64()), batch.column("doc_id"), pa.array(ids, pa.binary())], ["lane", "first", "doc_id", "ids"])
-
-
-def _cut(batches: Iterator[pa.RecordBatch], total: int, key: int, end: int, width: int, length: int, sequences: int) -> Iterator[pa.RecordBatch]:
-    stride, fill = width * length, np.full(length, end, f"<u{width}").tobytes()
-    for batch in bounded(batches, "ids"):
-        ids = batch.column("ids").to_pylist()
-        counts = np.array([-(-len(x) // stride) for x in ids])
-        doc = np.repeat(np.arange(len(ids)), counts)
-        part = np.arange(len(doc)) - np.repeat(counts.cumsum() - counts, counts)
-        pieces = [ids[d][p * stride : (p + 1) * stride] for d, p in zip(doc.tolist(), part.tolist())]
-        slot = slot_of(batch.column("first").to_numpy()[doc] + part, total, key)
+def encode(encoder: tiktoken.Encoding, text: str) -> Iterator[list[int]]:
+    """Ids of a text, in pieces. Very long runs of blanks are encoded on their own, as the
+    encoder's pattern cannot look past them; the ids are those of the text as a whole."""
+    for piece in LONG_BLANKS.split(text):
+        if piece:
+            yield encoder.encode_ordinary(piece)
+
+
+def _packed(batches: Iterator[pa.RecordBatch], encoder: tiktoken.Encoding, end: int, width: int, length: int) -> Iterator[pa.RecordBatch]:
+    """Sequences of one task: its documents one after the other, cut at every ``length`` tokens."""
+    lane, number, stride, dtype = TaskContext.get().partitionId(), 0, width * length, f"<u{width}"
+    held, spans, last = bytearray(), [], np.array([end], dtype).tobytes()
+
+    def batch_of(rows: list[tuple[bytes, list[dict]]]) -> pa.RecordBatch:
+        numbers = np.arange(number, number + len(rows))
         columns = [
-            pa.array(slot), pa.array(slot // sequences), pa.array(slot % sequences * stride), batch.column("doc_id").take(pa.array(doc)),
-            pa.array(part, pa.int32()), pa.array([len(x) // width for x in pieces], pa.int32()), pa.array([x + fill[len(x) :] for x in pieces], pa.binary()),
+            pa.array(np.full(len(rows), lane, np.int32)), pa.array(numbers), pa.array([sum(s["n_tokens"] for s in spans) for _, spans in rows], pa.int32()),
+            pa.array([spans for _, spans in rows], _SPAN_TYPE), pa.array([tokens for tokens, _ in rows], pa.binary()),
         ]
-        yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in _ROW.split(", ")])
+        return pa.RecordBatch.from_arrays(columns, ["lane", "number", "n_tokens", "spans", "tokens"])
+
+    for batch in bounded(batches):
+        rows = []
+        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
+            ids = b"".join([*(np.array(x, dtype).tobytes() for x in encode(encoder, text or "")), last])
+            done = 0
+            while done < len(ids):
+                piece = ids[done : done + stride - len(held)]
+                spans.append({"doc_id": doc_id, "doc_start": done // width, "n_tokens": len(piece) // width})
+                held += piece
+                done += len(piece)
+                if len(held) == stride:
+                    rows.append((bytes(held), spans))
+                    held, spans = bytearray(), []
+        yield batch_of(rows)
+        number += len(rows)
+    if held:
+        yield batch_of([(bytes(held) + last * ((stride - len(held)) // width), spans)])
+
+
+def _placed(batches: Iterator[pa.RecordBatch], total: int, key: int, stride: int, sequences: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        slot = slot_of(batch.column("number").to_numpy(), total, key)
+        places = [pa.array(slot), pa.array(slot // sequences), pa.array(slot % sequences * stride)]
+        yield pa.RecordBatch.from_arrays([*places, *(batch.column(c) for c in _COLUMNS[3:])], _COLUMNS)
 
 
 def _written(batches: Iterator[pa.RecordBatch], folder: str, stride: int) -> Iterator[pa.RecordBatch]:
@@ -155,8 +183,9 @@ def read_from(spark: SparkSession, folder: str, slot: int = 0) -> DataFrame:
     """The sequences in ``folder`` from ``slot`` on, in training order: how an interrupted run
     resumes. Earlier slots are not read.
 
-    One row for each: ``slot``, ``shard``, ``shard_offset`` (bytes), ``doc_id``, ``part`` (its
-    place in the document), ``n_tokens`` (without the filling) and ``tokens``.
+    One row for each: ``slot``, ``shard``, ``shard_offset`` (bytes), ``n_tokens`` (without the
+    filling), ``spans`` (the documents in it: id, first token within the document, and number
+    of tokens) and ``tokens``.
     """
     ship_package(spark)
     index = spark.read.parquet(f"{folder}/index").where(F.col("slot") >= slot)

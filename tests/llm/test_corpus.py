@@ -151,12 +151,26 @@ def test_training_order(docs, texts):
     for total in (1, 2, 5, 1000):
         assert sorted(training_order.slot_of(np.arange(total), total, 3)) == list(range(total))
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    rows = training_order.training_order(docs, ranks, length=64).orderBy("doc_id", "part").collect()
+    rows = training_order.training_order(docs, ranks, length=64).collect()
     assert sorted(r.slot for r in rows) == list(range(len(rows))) and {len(r.tokens) for r in rows} == {128}
-    encoder, ids = training_order.byte_pair_encoder(open(ranks, "rb").read()), {}
+    assert sum(r.n_tokens < 64 for r in rows) <= docs.rdd.getNumPartitions()
+    encoder, pieces = training_order.byte_pair_encoder(open(ranks, "rb").read()), {}
     for r in rows:
-        ids.setdefault(r.doc_id, []).extend(np.frombuffer(r.tokens, "<u2")[: r.n_tokens].tolist())
-    assert {i: encoder.decode(x[:-1]) for i, x in ids.items()} == {i: t or "" for i, t in texts}
+        ids, at = np.frombuffer(r.tokens, "<u2").tolist(), 0
+        for span in r.spans:
+            pieces.setdefault(span.doc_id, []).append((span.doc_start, ids[at : at + span.n_tokens]))
+            at += span.n_tokens
+        assert at == r.n_tokens and set(ids[at:]) <= {encoder.n_vocab}
+    assert {i: encoder.decode(sum((x for _, x in sorted(p)), [])[:-1]) for i, p in pieces.items()} == {i: t or "" for i, t in texts}
+
+
+def test_long_runs_of_blanks_are_encoded_as_part_of_their_text():
+    encoder = training_order.byte_pair_encoder(open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb").read())
+    blanks = " " * 70_000
+    for text in (f"a{blanks}b", f"a{blanks}\n", f"{blanks}\nb {blanks}", blanks, "a  b \n\n c  "):
+        assert sum(training_order.encode(encoder, text), []) == encoder.encode_ordinary(text)
+    text = "a" + " " * 1_000_000 + "b" + "\n" * 1_000_000
+    assert encoder.decode(sum(training_order.encode(encoder, text), [])) == text
 
 
 def test_shard_files_are_read_on_from_any_slot(spark, docs, scratch):

@@ -15,6 +15,7 @@ import re
 import uuid
 from base64 import b64decode
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,12 +25,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from docsync.llm.graph import free_shuffles
 from docsync.llm.words import bounded, mix
 from docsync.session import fresh_dir, ship_package
 
 #: Where byte-pair vocabularies of this kind split a text before they merge bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s++$|\s+(?!\S)|\s+"""
 SHARD_SEQUENCES = 4096
+#: Passes over the tokens in which shards are written.
+PASSES = 4
 
 #: Runs of blanks that are encoded on their own: all of a run at the end of a text, else all but
 #: the blank before the next word.
@@ -84,7 +88,8 @@ def write_shards(docs: DataFrame, rank_file: str, folder: str, length: int = 102
     65,536). The end token follows each document and fills the last sequence of a task. Null
     and empty texts are one end token. Repeated rows are separate documents. ``rank_file``
     lists the vocabulary; the first free id is the end token. Sequences are numbered as the
-    tokenised table, written once to the session's shared folder, holds them.
+    tokenised table, written once to the session's shared folder, holds them. Shards are written
+    in passes over that table, so only a part of all tokens is in shuffle files at a time.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -95,19 +100,23 @@ def write_shards(docs: DataFrame, rank_file: str, folder: str, length: int = 102
     shared, table = spark.sparkContext.broadcast(ranks), fresh_dir(spark, "tokens") + "/table"
     docs.select("doc_id", "text").mapInArrow(
         lambda b: _packed(b, byte_pair_encoder(shared.value), end, width, length), f"lane int, number long, {_SPANS}, tokens binary"
-    ).write.parquet(table)
+    ).write.option("compression", "zstd").parquet(table)
     tokens = spark.read.parquet(table)
     lanes = tokens.groupBy("lane").agg(F.count("*").alias("n"))
     starts = lanes.select("lane", (F.sum("n").over(Window.orderBy("lane")) - F.col("n")).alias("start"))
     total = lanes.agg(F.sum("n")).first()[0] or 0
+    numbered = tokens.join(F.broadcast(starts), "lane").withColumn("number", F.col("start") + F.col("number")).select("number", *_COLUMNS[3:])
     shards = max(1, -(-total // sequences))
-    each = -(-shards // 100_000)
-    numbered = tokens.join(F.broadcast(starts), "lane").withColumn("number", F.col("start") + F.col("number"))
-    ordered = (
-        numbered.select("number", *_COLUMNS[3:]).mapInArrow(lambda b: _placed(b, total, key, width * length, sequences), _ROW)
-        .repartitionById(-(-shards // each), F.expr(f"cast(shard div {each} as int)")).sortWithinPartitions("slot")
-    )
-    ordered.mapInArrow(lambda b: _written(b, folder, width * length), _INDEX).write.parquet(f"{folder}/index")
+    of_pass = -(-shards // PASSES)
+    each = -(-of_pass // 100_000)
+    for first in range(0, shards, of_pass):
+        free_shuffles(spark)
+        task = F.expr(f"cast((shard - {first}) div {each} as int)")
+        ordered = (
+            numbered.mapInArrow(partial(_placed, total=total, key=key, stride=width * length, sequences=sequences, shards=(first, first + of_pass)), _ROW)
+            .repartitionById(-(-of_pass // each), task).sortWithinPartitions("slot")
+        )
+        ordered.mapInArrow(lambda b: _written(b, folder, width * length), _INDEX).write.mode("append").parquet(f"{folder}/index")
 
 
 def encode(encoder: tiktoken.Encoding, text: str) -> Iterator[list[int]]:
@@ -150,9 +159,12 @@ def _packed(batches: Iterator[pa.RecordBatch], encoder: tiktoken.Encoding, end:
         yield batch_of([(bytes(held) + last * ((stride - len(held)) // width), spans)])
 
 
-def _placed(batches: Iterator[pa.RecordBatch], total: int, key: int, stride: int, sequences: int) -> Iterator[pa.RecordBatch]:
+def _placed(batches: Iterator[pa.RecordBatch], total: int, key: int, stride: int, sequences: int, shards: tuple[int, int]) -> Iterator[pa.RecordBatch]:
+    """The sequences that belong to a range of shards, with their places."""
     for batch in batches:
         slot = slot_of(batch.column("number").to_numpy(), total, key)
+        inside = (slot >= shards[0] * sequences) & (slot < shards[1] * sequences)
+        slot, batch = slot[inside], batch.filter(pa.array(inside))
         places = [pa.array(slot), pa.array(slot // sequences), pa.array(slot % sequences * stride)]
         yield pa.RecordBatch.from_arrays([*places, *(batch.column(c) for c in _COLUMNS[3:])], _COLUMNS)
 

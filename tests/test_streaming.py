@@ -6,9 +6,11 @@ import os
 import random
 import time
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from docsync.plans.messages import order_records_report
@@ -16,9 +18,11 @@ from docsync.plans.orders import customer_order_documents, order_message_quarant
 from docsync.plans.progress import progress_metrics_of
 from docsync.sinks.bulk import EchoTransport, FirstReachable
 from docsync.sinks.jobs import item_results
-from docsync.sources.messages import read_file_stream, read_message_stream
+from docsync.sources.messages import read_file_stream, read_message_stream, read_messages
 from docsync.streaming import jobs, merged
+from docsync.streaming.delivery import DeliveryWriter, FolderDelivery
 from docsync.streaming.history import ProgressLog, query_progress_history, read_progress
+from docsync.streaming.positions import BLOCK_BITS, unread, with_read
 from docsync.streaming.tables import LatestTable
 from tests.rules_model import classified
 
@@ -115,24 +119,50 @@ def test_hourly_counts_equal_batch_counts(spark, sf001, source, scratch):
     assert shifted == got.count()
 
 
-def test_foreach_writer_delivers_every_row_once(spark, scratch):
-    delivery = jobs.FolderDelivery(f"{scratch}/out")
-    writer = jobs.DeliveryWriter(delivery, batch_size=3)
+def test_read_offsets_are_kept_as_ranges():
+    rng, seen = random.Random(4), set()
+    starts = ends = np.empty(0, np.int64)
+    for _ in range(60):
+        offsets = np.array([rng.randrange(200) for _ in range(rng.randrange(12))], np.int64)
+        at = unread(offsets, starts, ends)
+        assert sorted(offsets[at].tolist()) == sorted(set(offsets.tolist()) - seen)
+        starts, ends = with_read(offsets[at], starts, ends)
+        seen |= set(offsets.tolist())
+        assert [x for a, b in zip(starts, ends) for x in range(a, b)] == sorted(seen)
+        assert (starts[1:] > ends[:-1]).all()
 
-    class Row:
-        def __init__(self, i):
-            self.i = i
 
-        def asDict(self):
-            return {"i": self.i}
+def test_state_of_the_record_stream_does_not_grow_with_the_messages(spark, source, scratch):
+    q = jobs.run_order_records_stream(spark, source, f"{scratch}/records", f"{scratch}/ck", trigger=None, max_files_per_trigger=1)
+    q.awaitTermination()
+    positions = read_messages(spark, source).where("topic = 'shop.orders'").select("topic", "partition", F.shiftright("offset", BLOCK_BITS)).distinct().count()
+    assert q.lastProgress["stateOperators"][0]["numRowsTotal"] == positions
+
+
+def test_foreach_writer_delivers_each_partition_once(spark, scratch):
+    writer = DeliveryWriter(FolderDelivery(f"file:{scratch}/out"), batch_size=3)
+
+    def run(epoch, numbers, error=None):
+        if taken := writer.open(0, epoch):
+            for i in numbers:
+                writer.process(Row(i=i))
+        if error:
+            with pytest.raises(type(error)):
+                writer.close(error)
+        else:
+            writer.close(None)
+        return taken
 
-    for attempt in range(2):  # the second pass replays the same partition and epoch
-        assert writer.open(0, 5)
-        for i in range(7):
-            writer.process(Row(i))
-        writer.close(None)
-    lines = open(f"{scratch}/out/epoch-5-part-0.jsonl").read().splitlines()
-    assert [int(x.split(":")[1].strip(" }")) for x in lines] == list(range(7))
+    assert run(5, range(4), OSError("made up")) and not os.listdir(f"{scratch}/out")
+    assert run(5, range(7)) and not run(5, range(7)) and run(6, [])
+    lines = {name: open(f"{scratch}/out/{name}").read().splitlines() for name in os.listdir(f"{scratch}/out")}
+    assert {name: [json.loads(x)["i"] for x in rows] for name, rows in lines.items()} == {"epoch-5-part-0.jsonl": list(range(7)), "epoch-6-part-0.jsonl": []}
+
+
+def test_delivered_rows_are_the_order_records(spark, sf001):
+    cols = ["partition", "offset", "client", "createdAt", "customerId", "orderId"]
+    want = order_records_report(spark, sf001, clock=CLOCK).dropDuplicates(["partition", "offset"])
+    assert rows(jobs.foreach_writer_delivery(spark, sf001).select(cols)) == rows(want.select(cols))
 
 
 class Unreachable:

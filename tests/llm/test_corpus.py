@@ -67,6 +67,13 @@ def test_similar_groups(monkeypatch, docs, texts, size, similar, block):
     assert {tuple(r) for r in jaccard_join.similar_groups(docs, size, similar).collect()} == want
 
 
+def test_common_shingles_count_every_document(spark):
+    rows = [(i, f"one two three w{i} x{i} y{i}" if i % 400 == 0 else f"u{i} v{i} w{i} x{i}") for i in range(12_000)]
+    common = jaccard_join._common_shingles(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), len(rows), 3)
+    shared = next(jaccard_join.shingle_sets(jaccard_join.split_words(pa.array(["one two three"])), 3))
+    assert common[jaccard_join._bucket(shared)].all() and common.sum() == 1
+
+
 def test_repeated_passages(docs, texts):
     first, want = {}, {}
     for i, t in texts:

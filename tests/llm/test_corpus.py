@@ -74,6 +74,25 @@ def test_common_shingles_count_every_document(spark):
     assert common[jaccard_join._bucket(shared)].all() and common.sum() == 1
 
 
+def test_texts_that_only_share_passages_are_not_compared(monkeypatch, spark):
+    passage = lambda k: [f"p{k}_{i}" for i in range(10)]
+    texts = [(i, " ".join([*passage(i), *(f"w{i}_{k}" for k in range(60)), *passage(i + 1)])) for i in range(100)]
+    texts += [(100 + i, text + " end") for i, text in texts[:10]]
+    compared, links = [], jaccard_join._links
+    monkeypatch.setattr(jaccard_join, "_links", lambda docs, members, *a: compared.append(members.count()) or links(docs, members, *a))
+    found = jaccard_join.similar_groups(spark.createDataFrame(texts, "doc_id long, text string").repartition(3))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i % 100 for i in range(110)}
+    assert compared == [20]
+
+
+@pytest.mark.parametrize("paired,compared", [(1, 30_000), (1, 1), (3, 6)])
+def test_frequent_shingles_lose_no_near_copies(monkeypatch, docs, paired, compared):
+    want = {tuple(r) for r in jaccard_join.similar_groups(docs).collect()}
+    monkeypatch.setattr(jaccard_join, "PAIRED", paired)
+    monkeypatch.setattr(jaccard_join, "COMPARED", compared)
+    assert {tuple(r) for r in jaccard_join.similar_groups(docs).collect()} == want
+
+
 def test_repeated_passages(docs, texts):
     first, want = {}, {}
     for i, t in texts:

@@ -44,3 +44,8 @@ def test_document_plan(spark, sf001):
 def test_each_text_is_parsed_once(spark, sf0001, report, texts):
     plan = report(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert parses(plan) == texts
+
+
+def test_orders_sent_once_are_dropped_before_positions_are_compared(spark, sf0001):
+    plan = messages.resent_orders(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftSemi" in plan.split("Expand ")[1]

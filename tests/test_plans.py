@@ -46,6 +46,12 @@ def test_each_text_is_parsed_once(spark, sf0001, report, texts):
     assert parses(plan) == texts
 
 
+def test_key_inventory_keeps_no_row_per_position(spark, sf0001):
+    plan = plan_of(messages.payload_key_inventory(spark, sf0001))
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("offset#" in line for line in shuffles)
+
+
 def test_orders_sent_once_are_dropped_before_positions_are_compared(spark, sf0001):
     plan = messages.resent_orders(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert "Join LeftSemi" in plan.split("Expand ")[1]

@@ -20,6 +20,14 @@ def test_the_last_value_of_a_repeated_key_counts(spark, scratch):
     assert got == {"a": (2, 1), "b": (2, 1)}
 
 
+def test_keys_are_counted_once_per_position(spark, scratch):
+    at = [(0, -1), (0, 0), (0, 63), (0, 63), (0, 64), (0, 10**12), (1, 63)]  # one position is delivered twice
+    rows = [(None, b'{"a":1,"b":null}', "shop.orders", p, o, NOW, 0) for p, o in at]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{scratch}/order_messages.parquet")
+    got = {r.key_name: (r.messages, r.nulls) for r in payload_key_inventory(spark, scratch).collect()}
+    assert got == {"a": (6, 0), "b": (6, 6)}
+
+
 def test_orders_are_resent_at_another_position_only(spark, scratch):
     # Orders made up for the test: id, customer, topic, partition, offset, minute.
     sent = [
